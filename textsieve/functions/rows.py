@@ -14,6 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def explode_rows(df: DataFrame, keep: list, generator: Column, names: list[str]) -> DataFrame:
+    """``keep`` columns plus the elements of an array column, one row per element.
+
+    The outer generator is used and its null row for an empty or null array
+    is dropped afterwards: a plain generator makes the optimizer add a
+    "non-empty array" filter below it, which evaluates the array expression
+    (a regex over a whole text) a second time.
+    """
+    out = df.select(*keep, generator.alias(*names))
+    return out.filter(F.col(names[0]).isNotNull())
+
+
 def keep_where(df: DataFrame, cond: Column, columns: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` where ``cond`` is true, with ``columns`` (default all)."""
     cols = columns or df.columns

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions import segment as sg
-from textsieve.functions.rows import keep_where
+from textsieve.functions.rows import explode_rows, keep_where
 
 HEADER, NOVEL, FOOTER = 0, 1, 2
 CLASS_LABELS = (HEADER, NOVEL, FOOTER)
@@ -119,9 +119,9 @@ def segment_sections(annotated: DataFrame) -> DataFrame:
         F.struct(F.lit(NOVEL).alias("label"), _body_col().alias("text")),
         F.struct(F.lit(FOOTER).alias("label"), sg.cut(t, F.col("footer_start")).alias("text")),
     )
-    return (with_reason(annotated)
-            .select("doc_id", F.explode(F.when(F.col("reason").isNull(), parts)).alias("s"))
-            .select("doc_id", F.col("s.label").alias("label"), F.col("s.text").alias("text")))
+    picked = explode_rows(with_reason(annotated), ["doc_id"],
+                          F.explode_outer(F.when(F.col("reason").isNull(), parts)), ["s"])
+    return (picked.select("doc_id", F.col("s.label").alias("label"), F.col("s.text").alias("text")))
 
 
 def segmentation_rejects(annotated: DataFrame, word_counts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
+from textsieve.functions.rows import explode_rows
 
 DEFAULT_BLOCK_LENGTH = 10
 DEFAULT_CHUNKS = 245
@@ -26,7 +27,7 @@ def section_token_arrays(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LEN
 def tokenize_sections(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LENGTH) -> DataFrame:
     """One row per token: doc_id, label, pos, term."""
     arrays = section_token_arrays(sections.select("doc_id", "label", "text"), min_length)
-    return arrays.select("doc_id", "label", F.posexplode("toks").alias("pos", "term"))
+    return explode_rows(arrays, ["doc_id", "label"], F.posexplode_outer("toks"), ["pos", "term"])
 
 
 def term_counts(tokens: DataFrame, keys=("doc_id", "label")) -> DataFrame:
@@ -36,7 +37,7 @@ def term_counts(tokens: DataFrame, keys=("doc_id", "label")) -> DataFrame:
 
 def doc_term_counts(books: DataFrame, min_length: int = tx.MIN_TOKEN_LENGTH) -> DataFrame:
     """Term counts of whole normalised books (``doc_id, text_norm``)."""
-    toks = books.select("doc_id", F.explode(tx.tokens(F.col("text_norm"), min_length)).alias("term"))
+    toks = explode_rows(books, ["doc_id"], F.explode_outer(tx.tokens(F.col("text_norm"), min_length)), ["term"])
     return term_counts(toks, keys=("doc_id",))
 
 
@@ -55,7 +56,7 @@ def word_blocks(arrays: DataFrame, n: int = DEFAULT_BLOCK_LENGTH, keys=("doc_id"
         raise ValueError("block length must be at least 1")
     nb = (F.col("n_tokens") / F.lit(n)).cast("int")
     blocks = F.transform(block_ids(nb), lambda b: F.slice(F.col("toks"), b * n + 1, F.lit(n)))
-    return (arrays.select(*keys, F.posexplode(blocks).alias("block_id", "tokens"))
+    return (explode_rows(arrays, list(keys), F.posexplode_outer(blocks), ["block_id", "tokens"])
             .withColumn("block_id", F.col("block_id").cast("int")))
 
 
@@ -63,7 +64,7 @@ def block_tokens(arrays: DataFrame, n: int = DEFAULT_BLOCK_LENGTH, keys=("doc_id
     """One row per token that falls in a complete block: keys, block_id, term."""
     if n < 1:
         raise ValueError("block length must be at least 1")
-    exploded = arrays.select(*keys, "n_tokens", F.posexplode("toks").alias("pos", "term"))
+    exploded = explode_rows(arrays, [*keys, "n_tokens"], F.posexplode_outer("toks"), ["pos", "term"])
     return (exploded.filter(F.col("pos") < F.col("n_tokens") - F.col("n_tokens") % F.lit(n))
             .select(*keys, (F.col("pos") / F.lit(n)).cast("int").alias("block_id"), "term"))
 
@@ -92,6 +93,6 @@ def equal_chunks(bodies: DataFrame, k: int = DEFAULT_CHUNKS, text_col: str = "bo
     chunks = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
         lambda i: F.array_join(F.slice(w, bound(i) + 1, bound(i + 1) - bound(i)), " "))
-    return (bodies.select("doc_id", tx.words(F.col(text_col)).alias("w"))
-            .select("doc_id", F.posexplode(chunks).alias("chunk_id", "text"))
+    words = bodies.select("doc_id", tx.words(F.col(text_col)).alias("w"))
+    return (explode_rows(words, ["doc_id"], F.posexplode_outer(chunks), ["chunk_id", "text"])
             .select("doc_id", F.col("chunk_id").cast("int").alias("chunk_id"), "text"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from textsieve.operators import evaluate as ev
 from textsieve.plans import pipeline as pl
 from textsieve.plans.classifier import DEFAULT_N, confusion_report_lines
-from textsieve.session import checkpoint_root, work_dir
+from textsieve.session import work_dir
 from textsieve.sources import tables
 from textsieve.sources import text_files
 
@@ -75,8 +75,9 @@ def run_section_classifier(spark: SparkSession, files: DataFrame, args: list[str
 
     ``files`` is the archive as (path, text, modified_at, arrived_at) rows;
     only current versions whose path matches the input glob are used.  The
-    cells are checkpointed once, so writing the report and returning them
-    does not run the job twice.
+    cells are written once as a small table beside the report (in the run's
+    work folder), so writing the report and returning them does not run the
+    job twice and the returned cells do not depend on the job's lineage.
     """
     job = parse_job_arguments(args)
     p = params.with_(input_glob=job.input_glob)
@@ -84,8 +85,9 @@ def run_section_classifier(spark: SparkSession, files: DataFrame, args: list[str
     model = pl.model(secs, p)
     preds = pl.predictions(secs, model, job.ngram_length, p)
     cells = zero_filled_cells(ev.confusion_counts(preds), job.ngram_length, p.classes)
-    checkpoint_root(spark)
-    cells = cells.checkpoint(eager=True)
+    cells_path = work_dir(spark, "section_classifier_cells")
+    cells.write.parquet(cells_path)
+    cells = spark.read.parquet(cells_path)
     lines = ev.confusion_report_lines(ev.confusion_matrix(cells, p.classes), job.ngram_length, p.classes)
     text_files.write_lines(lines, job.output_dir, job.num_output_files)
     return cells

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions import segment as sg
 from textsieve.functions import text as tx
+from textsieve.functions.rows import explode_rows
 from textsieve.operators import corpus as corpus_ops
 from textsieve.operators import model as model_ops
 from textsieve.operators import segmentation as seg_ops
@@ -139,7 +141,9 @@ def train_tokens(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataF
 
 def model(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
     """The trained word model (label, term, cnt, prob) from the train side."""
-    counts = model_ops.class_term_counts(train_tokens(sections_df, p))
+    # The counts feed both the class totals and the probabilities; keeping
+    # them (a vocabulary-sized table) avoids tokenising the train side twice.
+    counts = model_ops.class_term_counts(train_tokens(sections_df, p)).persist(StorageLevel.MEMORY_AND_DISK)
     totals = model_ops.class_token_totals(counts, p.classes)
     return model_ops.train_model(counts, totals)
 
@@ -170,7 +174,7 @@ def sweep_predictions(sections_df: DataFrame, model_df: DataFrame, ns, p: Classi
     fanned out to every block length and summed per (n, block).
     """
     arrays = test_arrays(sections_df, p)
-    exploded = arrays.select("doc_id", "label", "n_tokens", F.posexplode("toks").alias("pos", "term"))
+    exploded = explode_rows(arrays, ["doc_id", "label", "n_tokens"], F.posexplode_outer("toks"), ["pos", "term"])
     wide = model_ops.model_by_term(model_df, p.classes, value="log")
     scored = exploded.join(wide, "term", "left")
     floor = float(__import__("math").log(p.unseen_prob))
