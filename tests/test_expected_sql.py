@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Spark jobs against their expected-result SQL, run by DuckDB over the same tables."""
 
 import datetime as dt
 import decimal
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from textsieve.plans import classifier, corpus, lengths, runs, sections
-from textsieve.plans.reference import reference_sql
+from textsieve.plans.expected_sql import expected_sql
 
 MODULES = [corpus, lengths, runs, sections, classifier]
 TABLES = ["corpus_files", "length_exports", "job_runs", "recorded_matrices", "section_classes"]
@@ -48,13 +48,13 @@ def duck(data_dir, sql):
     return cols, res.fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(expected_sql()))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, tables):
+def test_matches_expected_sql(spark, data_root, name, tables):
     data_dir = os.path.join(data_root, tables)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {tables} tables")
-    cols, expected = duck(data_dir, reference_sql()[name])
+    cols, expected = duck(data_dir, expected_sql()[name])
     df = job_for(name)(spark, data_dir)
     assert df.columns == cols
     assert rows_of(df.collect()) == rows_of(expected)

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""SQL that states the expected result of the jobs plain SQL can express.
 
 Each ``sql/<query>.sql`` file is a DuckDB query over the tables registered as
 views under their own names; the tests compare the Spark job with it.
@@ -11,7 +11,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):
