@@ -1,11 +1,9 @@
 """Daily-batch upkeep of the current corpus and the term counts, and the streams."""
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from textsieve.operators import corpus as corpus_ops
 from textsieve.plans import incremental, pipeline as pl

@@ -10,6 +10,7 @@ shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,47 +47,73 @@ def validate_files(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> Da
     return with_doc_id(files, prefix).withColumn("reason", validation_reason())
 
 
-def current_versions(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:
+def _physical_row_id(files: DataFrame) -> list[F.Column] | None:
+    """File and row position of every row of a Parquet scan, or None for other inputs."""
+    cols = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        files.select(*cols)
+    except AnalysisException:
+        return None
+    return cols
+
+
+def current_versions(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX,
+                     row_id: list[F.Column] | None = None) -> DataFrame:
     """The winning version key of every doc id, with the number of rows it has.
 
     Order: greatest modified_at, then greatest arrived_at, then the smallest
     path.  Works on ids and timestamps only, so the text is never read here.
+    With ``row_id`` (file and row position), identical re-deliveries are told
+    apart and exactly one physical row wins.
     """
-    keyed = files.select(
-        tx.doc_id_from_path(F.col("path"), prefix).alias("doc_id"),
-        F.struct(
-            (-F.unix_micros("modified_at")).alias("m"),
-            (-F.unix_micros("arrived_at")).alias("a"),
-            F.col("path").alias("p"),
-        ).alias("rank_key"),
-    )
+    fields = [
+        (-F.unix_micros("modified_at")).alias("m"),
+        (-F.unix_micros("arrived_at")).alias("a"),
+        F.col("path").alias("p"),
+    ]
+    if row_id:
+        fields += [c for c in row_id]
+    keyed = files.select(tx.doc_id_from_path(F.col("path"), prefix).alias("doc_id"),
+                         F.struct(*fields).alias("rank_key"))
     best = keyed.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min("rank_key").alias("best"),
     )
-    return best.select(
+    out = [
         "doc_id",
         F.col("best.p").alias("path"),
         F.timestamp_micros(-F.col("best.m")).alias("modified_at"),
         F.timestamp_micros(-F.col("best.a")).alias("arrived_at"),
         "n_files",
-    )
+    ]
+    if row_id:
+        out += [F.col("best._file").alias("_file"), F.col("best._row").alias("_row")]
+    return best.select(*out)
 
 
 def current_corpus(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:
     """One current version per doc id, latest edition winning.
 
-    The winners are chosen on a narrow projection, then the text is fetched
-    with an equi-join on (path, modified_at, arrived_at).  Those keys spread
-    the catalogue's many versions over partitions, unlike a join on doc_id.
-    Identical re-deliveries of the winning row collapse to one.
+    The winners are chosen on a narrow projection (ids, timestamps, paths),
+    then their texts are fetched with one shuffled hash join: the winners,
+    one row per document, are the hash side, and the text rows stream
+    through without being sorted.  For a Parquet scan the join key is the
+    physical row (file, row index), so an identical re-delivery cannot match
+    twice; other inputs join on (path, modified_at, arrived_at) and collapse
+    identical copies afterwards.  Neither key concentrates the catalogue's
+    many versions in one partition, unlike a join on doc_id.
     """
-    winners = current_versions(files, prefix)
+    cols = ["doc_id", "path", "text", "modified_at", "arrived_at", "n_files"]
+    row_id = _physical_row_id(files)
+    winners = current_versions(files, prefix, row_id)
+    if row_id:
+        texts = files.select(*row_id, "text")
+        joined = texts.join(winners.hint("shuffle_hash"), on=["_file", "_row"], how="inner")
+        return joined.select(*cols)
     keys = ["path", "modified_at", "arrived_at"]
     texts = files.select(*keys, "text")
-    joined = texts.join(winners, on=keys, how="inner")
-    return (joined.dropDuplicates(["doc_id", *keys])
-            .select("doc_id", "path", "text", "modified_at", "arrived_at", "n_files"))
+    joined = texts.join(winners.hint("shuffle_hash"), on=keys, how="inner")
+    return joined.dropDuplicates(["doc_id", *keys]).select(*cols)
 
 
 def doc_id_collisions(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:

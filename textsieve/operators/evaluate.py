@@ -19,19 +19,17 @@ def confusion_counts(predictions: DataFrame, keys=()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def fill_cells(cells: DataFrame, classes=CLASS_LABELS, keys=()) -> DataFrame:
-    """All class pairs for each key present, with 0 where no block fell.
+def zero_filled(cells: DataFrame, ns, classes=CLASS_LABELS) -> DataFrame:
+    """Every (n, actual, predicted) of the given block lengths and classes, 0 where no block fell.
 
-    The class grid has a fixed size (classes squared), so it is broadcast.
+    ``cells`` has n, actual, predicted and cnt.  The grid has a fixed size
+    (lengths times classes squared) and is built on the driver.
     """
     spark = cells.sparkSession
-    grid = spark.createDataFrame([(a, p) for a in classes for p in classes], "actual int, predicted int")
-    summed = cells.groupBy(*keys, "actual", "predicted").agg(F.sum("cnt").alias("cnt"))
-    if keys:
-        key_rows = cells.select(*keys).distinct()
-        grid = key_rows.crossJoin(F.broadcast(grid))
-    return (grid.join(summed, [*keys, "actual", "predicted"], "left")
-            .select(*keys, "actual", "predicted", F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("cnt")))
+    grid = spark.createDataFrame([(int(n), a, p) for n in ns for a in classes for p in classes],
+                                 "n int, actual int, predicted int")
+    return (grid.join(cells, ["n", "actual", "predicted"], "left")
+            .select("n", "actual", "predicted", F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("cnt")))
 
 
 def confusion_matrix(cells: DataFrame, classes=CLASS_LABELS) -> DataFrame:

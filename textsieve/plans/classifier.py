@@ -160,11 +160,7 @@ def sweep_cells(spark: SparkSession, data_dir: str, ns=SWEEP_LENGTHS, p: pl.Clas
     """Zero-filled confusion cells for every block length, from one model and one tokenisation."""
     secs, model = _sections_and_model(spark, data_dir, p)
     preds = pl.sweep_predictions(secs, model, ns, p)
-    cells = ev.confusion_counts(preds, keys=("n",))
-    grid = spark.createDataFrame([(int(n), a, q) for n in ns for a in p.classes for q in p.classes],
-                                 "n int, actual int, predicted int")
-    return (grid.join(cells, ["n", "actual", "predicted"], "left")
-            .select("n", "actual", "predicted", F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("cnt")))
+    return ev.zero_filled(ev.confusion_counts(preds, keys=("n",)), ns, p.classes)
 
 
 def block_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +192,4 @@ def two_class_boilerplate_eval(spark: SparkSession, data_dir: str, n: int = DEFA
     toks = token_ops.block_tokens(token_ops.section_token_arrays(test, p.min_token_length), n, keys=keys)
     scores = model_ops.score_blocks(toks, model, p.classes, p.unseen_prob, keys=(*keys, "block_id"))
     preds = model_ops.classify_scores(scores, p.classes, p.tie_label, keys=(*keys, "block_id"))
-    cells = ev.confusion_counts(preds)
-    grid = spark.createDataFrame([(a, q) for a in p.classes for q in p.classes], "actual int, predicted int")
-    return (grid.join(cells, ["actual", "predicted"], "left")
-            .select(F.lit(n).cast("int").alias("n"), "actual", "predicted",
-                    F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("cnt")))
+    return ev.zero_filled(ev.confusion_counts(preds).withColumn("n", F.lit(n)), [n], p.classes)

@@ -61,14 +61,6 @@ def parse_job_arguments(args: list[str]) -> JobArgs:
     return JobArgs(args[0], args[1], files, n)
 
 
-def zero_filled_cells(cells: DataFrame, n: int, classes) -> DataFrame:
-    spark = cells.sparkSession
-    grid = spark.createDataFrame([(a, q) for a in classes for q in classes], "actual int, predicted int")
-    return (grid.join(cells, ["actual", "predicted"], "left")
-            .select(F.lit(n).cast("int").alias("n"), "actual", "predicted",
-                    F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("cnt")))
-
-
 def run_section_classifier(spark: SparkSession, files: DataFrame, args: list[str],
                            params: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
     """Run the whole job and write its report; returns the confusion cells.
@@ -84,7 +76,8 @@ def run_section_classifier(spark: SparkSession, files: DataFrame, args: list[str
     secs = pl.corpus_sections(files, p)
     model = pl.model(secs, p)
     preds = pl.predictions(secs, model, job.ngram_length, p)
-    cells = zero_filled_cells(ev.confusion_counts(preds), job.ngram_length, p.classes)
+    counted = ev.confusion_counts(preds).withColumn("n", F.lit(job.ngram_length))
+    cells = ev.zero_filled(counted, [job.ngram_length], p.classes)
     cells_path = work_dir(spark, "section_classifier_cells")
     cells.write.parquet(cells_path)
     cells = spark.read.parquet(cells_path)
