@@ -170,13 +170,15 @@ def predictions(sections_df: DataFrame, model_df: DataFrame, n: int,
 def sweep_predictions(sections_df: DataFrame, model_df: DataFrame, ns, p: ClassifierParams = DEFAULT) -> DataFrame:
     """Predictions at several block lengths from one tokenisation and one model join.
 
-    Each test token is joined to the model once; the token rows are then
-    fanned out to every block length and summed per (n, block).
+    Each test token is joined to the model once.  The scored tokens are then
+    shuffled once by section, and fanned out to every block length inside
+    the section's partition, so the fan-out never crosses the network and the
+    block sums need no further shuffle.
     """
     arrays = test_arrays(sections_df, p)
     exploded = explode_rows(arrays, ["doc_id", "label", "n_tokens"], F.posexplode_outer("toks"), ["pos", "term"])
     wide = model_ops.model_by_term(model_df, p.classes, value="log")
-    scored = exploded.join(wide, "term", "left")
+    scored = exploded.join(wide, "term", "left").repartition("doc_id", "label")
     floor = float(__import__("math").log(p.unseen_prob))
     ns_col = F.explode(F.array(*[F.lit(int(n)) for n in ns])).alias("n")
     fanned = scored.select("doc_id", "label", "n_tokens", "pos",
