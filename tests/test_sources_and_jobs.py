@@ -75,3 +75,20 @@ def test_approx_distinct_terms(spark, sf001):
     for label, (d, n) in exact.items():
         assert abs(approx[label].approx_terms - d) <= 0.05 * d
         assert approx[label].n_tokens == n
+
+
+def test_command_line_job(spark, tmp_path):
+    from textsieve.__main__ import main
+    books = tmp_path / "books"
+    books.mkdir()
+    # Made-up books: an editors' header, a long body and an end banner.
+    for i in range(12):
+        body = " ".join(["whalebone", "harpooner", "leviathan", f"chapter{i % 4}x"] * 4500)
+        text = f"Produced by volunteer readers {i}\r\n\r\n{body}\r\nEnd of the Project Gutenberg EBook {i}\r\n"
+        (books / f"{i}.txt").write_text(text, encoding="utf-8")
+    (books / "empty.txt").write_bytes(b"")
+    out = tmp_path / "report"
+    assert main([str(books) + "/*", str(out), "2", "10", "--local"]) == 0
+    lines = "".join(open(out / f).read() for f in sorted(os.listdir(out)) if f.startswith("part-")).splitlines()
+    assert lines[0] == "n-gram length: 10" and lines[1] == "     0     1     2" and len(lines) == 5
+    assert main(["only", "three", "args"]) == 1

@@ -62,17 +62,18 @@ def parse_job_arguments(args: list[str]) -> JobArgs:
 
 
 def run_section_classifier(spark: SparkSession, files: DataFrame, args: list[str],
-                           params: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
+                           params: pl.ClassifierParams = pl.DEFAULT, filter_by_glob: bool = True) -> DataFrame:
     """Run the whole job and write its report; returns the confusion cells.
 
     ``files`` is the archive as (path, text, modified_at, arrived_at) rows;
-    only current versions whose path matches the input glob are used.  The
+    only current versions whose path matches the input glob are used (unless
+    ``filter_by_glob`` is False because ``files`` was read with it).  The
     cells are written once as a small table beside the report (in the run's
     work folder), so writing the report and returning them does not run the
     job twice and the returned cells do not depend on the job's lineage.
     """
     job = parse_job_arguments(args)
-    p = params.with_(input_glob=job.input_glob)
+    p = params.with_(input_glob=job.input_glob if filter_by_glob else None)
     secs = pl.corpus_sections(files, p)
     model = pl.model(secs, p)
     preds = pl.predictions(secs, model, job.ngram_length, p)
