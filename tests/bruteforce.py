@@ -156,3 +156,34 @@ def confusion(secs, model, n, classes=(0, 1, 2), tie=2, mapping=None):
                 ll = {c: sum(math.log(model[c].get(w, 1e-8)) for w in block) for c in classes}
                 cells[(actual, decide(ll, classes, tie))] += 1
     return cells
+
+
+def book_report(rows, lo=17_500, hi=300_000):
+    out = {}
+    for d, r in current(rows).items():
+        n = word_count(r["text"])
+        rec = {"n_words": n, "in_band": lo <= n <= hi, "reason": None, "is_test": None, "header_marker": None,
+               "tokens": (None, None, None)}
+        if rec["in_band"]:
+            secs, why = segment(normalize(r["text"]))
+            if secs is None:
+                rec["reason"] = why
+            else:
+                rec.update(is_test=is_test(d), header_marker=why,
+                           tokens=tuple(len(tokens(secs[c])) for c in (0, 1, 2)))
+        out[d] = rec
+    return out
+
+
+def predictions(secs, model, n, classes=(0, 1, 2), tie=2):
+    out = {}
+    for d, parts in secs.items():
+        if not is_test(d):
+            continue
+        for label, text in parts.items():
+            toks = tokens(text)
+            for b in range(len(toks) // n):
+                block = toks[b * n:(b + 1) * n]
+                ll = {c: sum(math.log(model[c].get(w, 1e-8)) for w in block) for c in classes}
+                out[(d, label, b)] = decide(ll, classes, tie)
+    return out

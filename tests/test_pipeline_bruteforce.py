@@ -78,3 +78,94 @@ def test_model_probabilities_sum_to_one(spark, tables):
     for s in sums.values():
         assert s == pytest.approx(1.0)
     assert set(sums) <= set(seg_ops.CLASS_LABELS)
+
+
+def test_book_report_matches(spark, tables):
+    data_dir, rows = tables
+    want = bf.book_report(rows)
+    got = {r.doc_id: r for r in sections.book_report(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for d, w in want.items():
+        g = got[d]
+        assert (g.n_words, g.in_band, g.reason, g.is_test, g.header_marker) == \
+            (w["n_words"], w["in_band"], w["reason"], w["is_test"], w["header_marker"]), d
+        assert (g.tokens_header, g.tokens_body, g.tokens_footer) == w["tokens"], d
+
+
+def test_section_token_profile_matches(spark, tables):
+    data_dir, rows = tables
+    want = {}
+    for d, parts in bf.sections(rows).items():
+        for label, text in parts.items():
+            n = len(bf.tokens(text))
+            key = (label, bf.is_test(d))
+            s = want.setdefault(key, [0, 0, None, None, 0])
+            s[0] += 1
+            s[1] += n
+            s[2] = n if s[2] is None else min(s[2], n)
+            s[3] = n if s[3] is None else max(s[3], n)
+            s[4] += n // 10
+    got = {(r.label, r.is_test): [r.n_sections, r.n_tokens, r.min_tokens, r.max_tokens, r.n_blocks_10]
+           for r in sections.section_token_profile(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_per_book_accuracy_matches(spark, tables):
+    data_dir, rows = tables
+    secs = bf.sections(rows)
+    preds = bf.predictions(secs, bf.train(secs), 10)
+    want = {}
+    for (d, label, _), p in preds.items():
+        s = want.setdefault((d, label), [0, 0])
+        s[0] += 1
+        s[1] += int(p == label)
+    got = {(r.doc_id, r.label): [r.n_blocks, r.n_correct] for r in classifier.per_book_accuracy(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_classify_new_books_matches(spark, tables):
+    data_dir, rows = tables
+    secs = bf.sections(rows)
+    model = bf.train(secs)
+    want = {}
+    for d, r in bf.current(rows).items():
+        if d not in secs or not bf.is_test(d):
+            continue
+        toks = bf.tokens(bf.normalize(r["text"]))
+        for b in range(len(toks) // 10):
+            block = toks[b * 10:(b + 1) * 10]
+            ll = {c: sum(bf.math.log(model[c].get(w, 1e-8)) for w in block) for c in (0, 1, 2)}
+            want[(d, b)] = bf.decide(ll, (0, 1, 2), 2)
+    got = {(r.doc_id, r.block_id): r.predicted for r in classifier.classify_new_books(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_doc_term_counts_match(spark, tables):
+    data_dir, rows = tables
+    want = {}
+    for d, r in bf.current(rows).items():
+        if 17_500 <= bf.word_count(r["text"]) <= 300_000:
+            for w in bf.tokens(bf.normalize(r["text"])):
+                want[(d, w)] = want.get((d, w), 0) + 1
+    got = {(r.doc_id, r.term): r.cnt for r in sections.doc_term_counts(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_top_terms_match(spark, tables):
+    data_dir, rows = tables
+    secs = bf.sections(rows)
+    counts = {}
+    for d, parts in secs.items():
+        if bf.is_test(d):
+            continue
+        for label, text in parts.items():
+            for w in bf.tokens(text):
+                counts.setdefault(label, {}).setdefault(w, 0)
+                counts[label][w] += 1
+    want = {}
+    for label, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
+        for i, (w, k) in enumerate(ranked, start=1):
+            want[(label, i)] = (w, k)
+    got = {(r.label, r.rank): (r.term, r.cnt) for r in classifier.top_class_terms(spark, data_dir).collect()}
+    assert got == want
