@@ -12,10 +12,11 @@ def remove_by_comparing_all(rows, percent=80, least=5):
     for doc_id, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         kept = []
         for line in text.split("\n") if text is not None else ():
-            words = {w for w in line.lower().split(" ") if w}
-            if len(words) < least or not any(100 * len(words & e) >= percent * len(words | e) for e in earlier):
+            said = [w for w in line.lower().split(" ") if w]
+            words = set(said)
+            if len(said) < least or not any(100 * len(words & e) >= percent * len(words | e) for e in earlier):
                 kept.append(line)
-            if len(words) >= least:
+            if len(said) >= least:
                 earlier.append(words)
         result[doc_id] = None if text is None else "\n".join(kept)
     return result

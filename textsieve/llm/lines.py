@@ -17,15 +17,20 @@ from textsieve.llm.storage import read_corpus_table, stored
 #: Hash buckets of the two tables that every task gets: their size never depends on the data.
 RARITY_BUCKETS = 1 << 16
 FLAG_BUCKETS = 1 << 20
-#: A word's number: its bucket's frequency class above, so many bits of its hash below.
-HASH_BITS = 40
+#: A word's number is its bucket's frequency class times this, plus its signed 32-bit hash.
+CLASS_STEP = 1 << 33
 
 SIMILARITY_PERCENT = 80
 LEAST_WORDS = 5
 
 
-def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), " "), "")
+def word_hashes(text: Column) -> Column:
+    """Distinct hashes of a line's lower-cased words."""
+    return F.array_distinct(F.transform(F.array_remove(F.split(F.lower(text), " "), ""), lambda word: F.hash(word)))
+
+
+def has_words(line: Column, least: int) -> Column:
+    return line.rlike(r"^ *([^ ]+ +){%d}[^ ]" % (least - 1))
 
 
 def bucket_counts(buckets: DataFrame, size: int) -> DataFrame:
@@ -45,37 +50,36 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def word_rarity(docs: DataFrame) -> Column:
     """Logarithmic frequency class of each hash bucket of words, counted over all texts.
 
-    The constant has ``RARITY_BUCKETS`` small numbers, whatever the vocabulary.
+    The constant has ``RARITY_BUCKETS`` numbers, whatever the vocabulary.
     """
     words = docs.select(F.explode(F.split(F.lower(F.replace("text", F.lit("\n"), F.lit(" "))), " ")).alias("word"))
-    buckets = words.select(F.pmod(F.xxhash64("word"), F.lit(RARITY_BUCKETS)).alias("bucket"))
-    classes = bucket_counts(buckets, RARITY_BUCKETS).select(F.transform("counts", lambda n: F.round(4 * F.log2(n + 1)).cast("int")).alias("classes"))
-    return F.split(F.lit(classes.select(F.array_join("classes", ",")).first()[0]), ",").cast("array<int>")
+    buckets = words.select(F.hash("word").bitwiseAND(F.lit(RARITY_BUCKETS - 1)).alias("bucket"))
+    counts = bucket_counts(buckets, RARITY_BUCKETS)
+    classes = counts.select(F.array_join(F.transform("counts", lambda n: F.round(4 * F.log2(n + 1)).cast("long") * CLASS_STEP), ","))
+    return F.split(F.lit(classes.first()[0]), ",").cast("array<long>")
 
 
-def by_rarity(words: Column, rarity: Column) -> Column:
-    """Distinct words as numbers, the rarest first; equal words get equal numbers in every line."""
-    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-    above = lambda h: F.shiftleft(F.get(rarity, F.pmod(h, F.lit(RARITY_BUCKETS)).cast("int")).cast("long"), HASH_BITS)
-    return F.sort_array(F.transform(hashes, lambda h: above(h).bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS))))
+def by_rarity(hashes: Column, rarity: Column) -> Column:
+    """Words as numbers, the rarest first; equal words get equal numbers in every line."""
+    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1))) + h))
 
 
-def prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """The prefix of each line of (line_id, at, ordered), a row a word: with place, size and sketch.
+def prefixes(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
+    """(line_id, at, size, sketch, prefix) of lines given as (line_id, at, hashes).
 
-    The prefix is as long as it takes for two lines of ``percent`` similarity
-    to share a word in it.  The sketch has a bit for each word number that
-    occurs an odd number of times, so two sketches differ in no more bits than
-    the two sets differ in words.
+    The prefix holds the rarest words, as many as it takes for two lines of
+    ``percent`` similarity to share one.  The sketch has a bit for each of 64
+    hash classes that holds an odd number of words, so two sketches differ in
+    no more bits than the two sets differ in words.
     """
-    size = F.size("ordered")
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
-    sketch = F.aggregate("ordered", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    size = F.size("hashes")
     needed = F.floor((size * percent + 99) / 100).cast("int")
-    return lines.select("line_id", "at", size.alias("size"), sketch.alias("sketch"), F.slice("ordered", F.lit(1), size - needed + 1).alias("prefix"))
+    sketch = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h)))
+    return lines.select("line_id", "at", size.alias("size"), sketch.alias("sketch"), F.slice(by_rarity(F.col("hashes"), rarity), F.lit(1), size - needed + 1).alias("prefix"))
 
 
 def prefix_words(prefixed: DataFrame) -> DataFrame:
+    """One row for each word of each prefix, with its place."""
     return prefixed.select("line_id", "at", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
 
 
@@ -91,48 +95,47 @@ def may_be_similar(percent: int) -> Column:
 
 def lines_with_neighbours(docs: DataFrame, rarity: Column, percent: int, least_words: int) -> DataFrame:
     """Ids of the lines that share a prefix word with another line they may be similar to."""
-    ordered = by_rarity(words_of(F.col("line")), rarity)
-    lines = lines_of(docs).select("line_id", "at", ordered.alias("ordered"))
-    distinct = (prefixes(lines, percent).where(F.col("size") >= least_words)
-                .groupBy("line_id").agg(*(F.any_value(c).alias(c) for c in ("size", "sketch", "prefix"))))
-    words = distinct.select("line_id", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
-    other = (F.col("a.word") == F.col("b.word")) & (F.col("a.line_id") != F.col("b.line_id"))
-    return words.alias("a").join(words.alias("b"), other & may_be_similar(percent), "left_semi").select("line_id").distinct()
-
-
-def word_sets(docs: DataFrame, chosen: DataFrame, rarity: Column) -> DataFrame:
-    """(line_id, at, ordered) of the chosen lines, at their first place."""
-    bucket = F.pmod("line_id", F.lit(FLAG_BUCKETS))
+    lines = lines_of(docs).where(has_words(F.col("line"), least_words)).select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
+    distinct = (prefixes(lines, rarity, percent).groupBy("line_id")
+                .agg(F.min("at").alias("at"), *(F.any_value(c).alias(c) for c in ("size", "sketch", "prefix"))))
+    words = prefix_words(distinct).drop("line_id")  # the place of a line says as much in fewer bytes
+    other = (F.col("a.word") == F.col("b.word")) & (F.col("a.at") != F.col("b.at"))
+    return words.alias("a").join(words.alias("b"), other & may_be_similar(percent), "left_semi").select("at").distinct()
+
+
+def word_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(line_id, at, hashes) of the lines at the chosen places."""
+    bucket = F.pmod(F.xxhash64("at"), F.lit(FLAG_BUCKETS))
     flags = bucket_counts(chosen.select(bucket.alias("bucket")), FLAG_BUCKETS).scalar()
-    lines = lines_of(docs).where(F.get(flags, bucket.cast("int")) > 0).join(chosen, "line_id", "left_semi")
-    first = lines.groupBy("line_id").agg(F.min("at").alias("at"), F.any_value("line").alias("line"))
-    return first.select("line_id", "at", by_rarity(words_of(F.col("line")), rarity).alias("ordered"))
+    lines = lines_of(docs).where(F.get(flags, bucket.cast("int")) > 0).join(chosen, "at", "left_semi")
+    return lines.select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Ids of the later lines of those (earlier, later) pairs that are similar by their full sets."""
-    both = (pairs.distinct().join(sets.select(F.col("line_id").alias("earlier"), F.col("ordered").alias("a")), "earlier")
-            .join(sets.select(F.col("line_id").alias("later"), F.col("ordered").alias("b")), "later"))
+    both = (pairs.distinct().join(sets.select(F.col("line_id").alias("earlier"), F.col("hashes").alias("a")), "earlier")
+            .join(sets.select(F.col("line_id").alias("later"), F.col("hashes").alias("b")), "later"))
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent).select(F.col("later").alias("line_id")).distinct()
 
 
-def later_similar_lines(sets: DataFrame, percent: int) -> DataFrame:
+def later_similar_lines(sets: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Ids of the lines of ``sets`` that are similar to an earlier one.
 
     Most lines of a large group are like its first line or like the one before
     them, so those are tried first; only lines that match neither meet all
     earlier lines that share a prefix word.
     """
-    words = prefix_words(prefixes(sets, percent))
-    in_order = Window.partitionBy("word").orderBy("at", "line_id")
-    tried = F.array(F.first("line_id").over(in_order), F.lag("line_id").over(in_order))
-    near = words.select(F.col("line_id").alias("later"), tried.alias("tried")).select("later", F.explode("tried").alias("earlier"))
-    quick = stored(verified(near.where("earlier <> later"), sets, percent), "similar-lines")
+    words = prefix_words(prefixes(sets, rarity, percent))
+    in_order = Window.partitionBy("word").orderBy("at")
+    line = F.struct("line_id", "size", "sketch", "place")
+    tried = words.select(line.alias("b"), F.array(F.first(line).over(in_order), F.lag(line).over(in_order)).alias("tried"))
+    near = tried.select("b", F.explode("tried").alias("a")).where((F.col("a.line_id") != F.col("b.line_id")) & may_be_similar(percent))
+    ends = [F.col("a.line_id").alias("earlier"), F.col("b.line_id").alias("later")]
+    quick = stored(verified(near.select(ends), sets, percent), "similar-lines")
     rest = words.join(quick, "line_id", "left_anti")
     before = (F.col("a.word") == F.col("b.word")) & (F.col("a.at") < F.col("b.at"))
-    pairs = (words.alias("a").join(rest.alias("b"), before & may_be_similar(percent))
-             .select(F.col("a.line_id").alias("earlier"), F.col("b.line_id").alias("later")))
+    pairs = words.alias("a").join(rest.alias("b"), before & may_be_similar(percent)).select(ends)
     return quick.unionByName(verified(pairs, sets, percent))
 
 
@@ -140,7 +143,7 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_wor
     """(doc_id, removed): the places of each document's lines that resemble an earlier line.
 
     Lines are ordered by doc_id, then by place.  A line of at least
-    ``least_words`` distinct words goes if an earlier line of any document,
+    ``least_words`` words goes if an earlier line of any document,
     itself removed or not, has a Jaccard similarity of ``percent`` or more on
     the sets of lower-cased words.  Shorter lines, null texts and rows without
     a doc_id lose nothing; rows that share a doc_id count as one document.
@@ -148,9 +151,9 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_wor
     docs = docs.select("doc_id", "text")
     rarity = word_rarity(docs)
     chosen = stored(lines_with_neighbours(docs, rarity, percent, least_words), "neighbour-lines")
-    sets = stored(word_sets(docs, chosen, rarity), "line-word-sets")
-    similar = stored(later_similar_lines(sets, percent), "later-lines")
-    lines = lines_of(docs).where(F.size(F.array_distinct(words_of(F.col("line")))) >= least_words).select("at", "line_id")
+    sets = stored(word_sets(docs, chosen), "line-word-sets")
+    similar = stored(later_similar_lines(sets, rarity, percent), "later-lines")
+    lines = lines_of(docs).where(has_words(F.col("line"), least_words)).select("at", "line_id")
     marks = (lines.groupBy("line_id").agg(F.min("at").alias("first"), F.count("*").alias("n"))
              .join(similar.withColumn("similar", F.lit(True)), "line_id", "left").where("n > 1 or similar"))
     gone = lines.join(marks, "line_id").where("similar or at > first")
