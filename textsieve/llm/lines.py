@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsieve.llm.storage import read_corpus_table, stored
+from textsieve.llm.storage import among, bucket_counts, read_corpus_table, stored
 
-#: Hash buckets of the two tables that every task gets: their size never depends on the data.
+#: Hash buckets of the word frequencies that every task gets: as many for any vocabulary.
 RARITY_BUCKETS = 1 << 16
-FLAG_BUCKETS = 1 << 20
 #: A word's number is its bucket's frequency class times this, plus its signed 32-bit hash.
 CLASS_STEP = 1 << 33
 
@@ -33,14 +32,6 @@ def has_words(line: Column, least: int) -> Column:
     return line.rlike(r"^ *([^ ]+ +){%d}[^ ]" % (least - 1))
 
 
-def bucket_counts(buckets: DataFrame, size: int) -> DataFrame:
-    """One row: how many rows of ``buckets`` fall into each of ``size`` hash buckets, as an array."""
-    counted = buckets.groupBy("bucket").agg(F.count("*").alias("n"))
-    every = buckets.sparkSession.range(size).select(F.col("id").alias("bucket"), F.lit(0).cast("long").alias("n"))
-    summed = counted.unionByName(every).groupBy("bucket").agg(F.sum("n").alias("n"))
-    return summed.agg(F.sort_array(F.collect_list(F.struct("bucket", "n")))["n"].alias("counts"))
-
-
 def lines_of(docs: DataFrame) -> DataFrame:
     """(at, line, line_id) of every line; ``at`` orders lines by document and place."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -105,10 +96,7 @@ def lines_with_neighbours(docs: DataFrame, rarity: Column, percent: int, least_w
 
 def word_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """(line_id, at, hashes) of the lines at the chosen places."""
-    bucket = F.pmod(F.xxhash64("at"), F.lit(FLAG_BUCKETS))
-    flags = bucket_counts(chosen.select(bucket.alias("bucket")), FLAG_BUCKETS).scalar()
-    lines = lines_of(docs).where(F.get(flags, bucket.cast("int")) > 0).join(chosen, "at", "left_semi")
-    return lines.select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
+    return among(lines_of(docs), chosen, "at").select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
