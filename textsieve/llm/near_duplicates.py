@@ -177,3 +177,13 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document, on shingles of four words; the first of each is kept."""
     found = near_duplicates(read_corpus_table(spark, data_dir, "documents"), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def keep_first_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are the first of their near-duplicate group.
+
+    Texts without words, and rows without a doc_id, are no duplicates and stay.
+    """
+    later = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("later_id")).distinct()
+    later = stored(later, "later-duplicates")
+    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")

@@ -125,6 +125,13 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     return encoded.select("doc_id", "ids", decoded_bytes(tokenizer).alias("decoded"))
 
 
+def with_tokens(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
+    """(doc_id, ids, n_tokens, exact) of every row; ``exact`` says that the ids decode to the text."""
+    ids = docs.select("doc_id", "text", token_ids(tokenizer).alias("ids"))
+    same = decoded_bytes(tokenizer) == F.coalesce("text", F.lit("")).cast("binary")
+    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("exact"))
+
+
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     tokenizer = ByteTokenizer.read()
