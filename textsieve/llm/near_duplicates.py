@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.components import connected_components
+from textsieve.llm.hashing import BASE, BYTE_VALUES, mixed, odd_numbers, runs_of, span_hashes, text_bytes
 from textsieve.llm.storage import among, read_corpus_table, stored
 
 #: Hash functions, those of them in bands, and minima in a band: at similarity 0.8, five in 100 million pairs share no band.
@@ -27,42 +28,22 @@ MOST_DIFFERING = 67
 #: Partners that each document is first confirmed with.
 FIRST_PARTNERS = 4
 
-ODD = np.random.default_rng(20240229).integers(0, 2**63, 256 + 64 + 2 * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BYTE_VALUES, PLACE_FACTORS = ODD[:256], ODD[256:320]
-FACTORS, OFFSETS = ODD[320:320 + MINIMA].astype(np.uint32) | np.uint32(1), (ODD[320 + MINIMA:] >> np.uint64(20)).astype(np.uint32)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the information of 64-bit numbers over all their bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
+FACTORS, OFFSETS = (odd_numbers(MINIMA, seed).astype(np.uint32) for seed in (1, 2))
+BAND_FACTORS = odd_numbers(BAND, 3)
 
 
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of runs of ``width`` words; a shorter text is one run.
 
-    A-Z is lower-cased and words stand between ASCII white space.  A word's hash is
-    a difference of running sums over the text's bytes, so no word is cut out.
+    A-Z is lower-cased and words stand between ASCII white space.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), dtype=np.uint8)
-    inside = np.r_[False, (data != 32) & ((data < 9) | (data > 13)), False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    data = text_bytes(text)
+    starts, ends = runs_of((data != 32) & ((data < 9) | (data > 13)))
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(len(data), BASE, dtype=np.uint64))
-        back = np.cumprod(np.full(len(data), INVERSE, dtype=np.uint64))
-        sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers)]
-        words = mixed((sums[ends] - sums[starts]) * back[starts])
-        runs = min(width, len(words))
-        joined = np.zeros(len(words) - runs + 1, dtype=np.uint64)
-        for i in range(runs):
-            joined += words[i:len(words) - runs + 1 + i] * PLACE_FACTORS[i % 64]
-        return np.unique(mixed(joined + np.uint64(runs)))
+    words = span_hashes(BYTE_VALUES[data], starts, ends)
+    first = np.arange(max(1, len(words) - width + 1))
+    return np.unique(span_hashes(words, first, np.minimum(first + width, len(words))))
 
 
 def minima(hashes: np.ndarray) -> np.ndarray:
@@ -91,7 +72,7 @@ def signatures(width: int, text: str = "text") -> Column:
                 hashes = shingle_hashes(text, width)
                 least = minima(hashes)
                 bands = least[:BANDED].reshape(-1, BAND).astype(np.uint64)
-                keys = mixed((bands * PLACE_FACTORS[:BAND]).sum(axis=1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64) * BASE)
+                keys = mixed((bands * BAND_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64) * BASE)
                 whole = np.array([hashes.sum(dtype=np.uint64), mixed(hashes * BASE).sum(dtype=np.uint64)])
                 rows.append((len(hashes), *(x.view(np.int64) for x in (whole, keys, packed_bits(least)))))
         return pd.DataFrame(rows, columns=["size", "set_id", "bands", "bits"])
