@@ -61,8 +61,9 @@ def test_merging_a_batch_twice_changes_nothing(spark, files, tmp_path):
 def test_batch_order_does_not_matter(spark, files, tmp_path):
     root = tmp_root(tmp_path)
     store = incremental.BatchStore(spark, root)
-    for i, day in enumerate(reversed(incremental.arrival_days(files))):
-        incremental.merge_batch(store, f"{i:03d}", incremental.batch_of(files, day))
+    days = incremental.arrival_days(files)
+    for day in [days[2], *days[:2], *days[3:]]:
+        assert incremental.merge_batch(store, day.isoformat(), incremental.batch_of(files, day))
     assert rows_of(store.read("corpus")) == rows_of(corpus_ops.current_corpus(files))
 
 

@@ -65,29 +65,13 @@ def _header_candidates(text: Column, head_window: int, markers: list[str]):
         yield marker, end
 
 
-def header_end(text: Column, head_window: int = DEFAULT_HEAD_WINDOW,
-               markers: list[str] | None = None) -> Column:
-    """End offset of the highest-priority marker found in the head window, else null."""
-    cands = [end for _, end in _header_candidates(text, head_window, markers or HEADER_MARKERS)]
-    return F.coalesce(*cands)
-
-
-def header_marker(text: Column, head_window: int = DEFAULT_HEAD_WINDOW,
-                  markers: list[str] | None = None) -> Column:
-    """The highest-priority marker found in the head window, else null."""
-    expr = F.lit(None).cast("string")
-    for marker, end in reversed(list(_header_candidates(text, head_window, markers or HEADER_MARKERS))):
-        expr = F.when(end.isNotNull(), F.lit(marker)).otherwise(expr)
-    return expr
-
-
 def _tail_match(text: Column, pattern: str, tail_window: int) -> Column:
     """Leftmost match of ``pattern`` followed by at most ``tail_window`` characters to the end."""
     tail = F.substring(text, -(tail_window + END_MARKER_MAX_LENGTH), tail_window + END_MARKER_MAX_LENGTH)
     # substring with a negative start longer than the text returns only part
     # of it, so short texts are searched whole.
     tail = F.when(F.length(text) <= tail_window + END_MARKER_MAX_LENGTH, text).otherwise(tail)
-    return F.regexp_extract(tail, "(?s)(?:%s).{0,%d}$" % (pattern, tail_window), 0)
+    return F.regexp_extract(tail, "(?s)(?:%s).{0,%d}\\z" % (pattern, tail_window), 0)
 
 
 def body_end(text: Column, start: Column, tail_window: int = DEFAULT_TAIL_WINDOW) -> Column:
@@ -107,21 +91,6 @@ def footer_match(text: Column, tail_window: int = DEFAULT_TAIL_WINDOW) -> Column
     return _tail_match(text, "(?:end.{1,10})?" + ARCHIVE_NAME, tail_window)
 
 
-def footer_start(text: Column, tail_window: int = DEFAULT_TAIL_WINDOW) -> Column:
-    """Start of the footer: the first qualifying candidate, else the last character."""
-    found = footer_match(text, tail_window)
-    return F.when(F.length(found) > 0, F.length(text) - F.length(found)).otherwise(
-        F.length(text) - 1).cast("int")
-
-
-def footer_kind(text: Column, tail_window: int = DEFAULT_TAIL_WINDOW) -> Column:
-    """'end_marker', 'bare' or 'last_char': what starts the footer."""
-    found = footer_match(text, tail_window)
-    return (F.when(F.length(found) == 0, F.lit("last_char"))
-            .when(found.startswith("end"), F.lit("end_marker"))
-            .otherwise(F.lit("bare")))
-
-
 def cut(text: Column, start: Column, stop: Column | None = None) -> Column:
     """Characters from offset ``start`` up to, not including, ``stop`` (to the end when None)."""
     if stop is None:

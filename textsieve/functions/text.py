@@ -14,7 +14,7 @@ DEFAULT_PATH_PREFIX = "hdfs://namenode.corpus.example:8020/archive/books/"
 
 # ASCII word characters, as in Java's default \w.
 WORD_RUN = r"[A-Za-z0-9_]+"
-NON_WORD_START = r"^[^A-Za-z0-9_]"
+NON_WORD_START = r"\A[^A-Za-z0-9_]+[A-Za-z0-9_]"
 
 # ASCII whitespace (tab to carriage return, space) and ASCII punctuation other
 # than the apostrophe: the separators that normalising collapses to one space.
@@ -41,7 +41,7 @@ def word_count(text: Column) -> Column:
     text without word characters counts zero.
     """
     runs = F.regexp_count(text, F.lit(WORD_RUN)).cast("long")
-    leading = F.when((runs > 0) & text.rlike(NON_WORD_START), F.lit(1)).otherwise(F.lit(0))
+    leading = F.when(text.rlike(NON_WORD_START), F.lit(1)).otherwise(F.lit(0))
     return F.when(F.length(text) == 0, F.lit(1).cast("long")).otherwise(runs + leading)
 
 

@@ -11,7 +11,7 @@ shuffle.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
@@ -103,17 +103,27 @@ def current_corpus(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> Da
     identical copies afterwards.  Neither key concentrates the catalogue's
     many versions in one partition, unlike a join on doc_id.
     """
-    cols = ["doc_id", "path", "text", "modified_at", "arrived_at", "n_files"]
+    return _with_content(files, prefix, F.col("text").alias("text"))
+
+
+def current_word_counts(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:
+    """(doc_id, n_words) of each current document, counted where files are read, so that no text is shuffled."""
+    return _with_content(files, prefix, tx.word_count(F.col("text")).alias("n_words")).select("doc_id", "n_words")
+
+
+def _with_content(files: DataFrame, prefix: str, content: Column) -> DataFrame:
+    """The current version of each document with ``content``, a named column computed at the scan."""
     row_id = _physical_row_id(files)
+    name = files.select(content).columns[0]
     winners = current_versions(files, prefix, row_id)
     if row_id:
-        texts = files.select(*row_id, "text")
+        texts = files.select(*row_id, content)
         joined = texts.join(winners.hint("shuffle_hash"), on=["_file", "_row"], how="inner")
-        return joined.select(*cols)
+        return joined.select("doc_id", "path", name, "modified_at", "arrived_at", "n_files")
     keys = ["path", "modified_at", "arrived_at"]
-    texts = files.select(*keys, "text")
+    texts = files.select(*keys, content)
     joined = texts.join(winners.hint("shuffle_hash"), on=keys, how="inner")
-    return joined.dropDuplicates(["doc_id", *keys]).select(*cols)
+    return joined.dropDuplicates(["doc_id", *keys]).select("doc_id", "path", name, "modified_at", "arrived_at", "n_files")
 
 
 def doc_id_collisions(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:

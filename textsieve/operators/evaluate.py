@@ -118,5 +118,5 @@ def _all_class_metrics(cells: DataFrame, classes) -> DataFrame:
 def metrics_summary(cells: DataFrame, names: DataFrame, classes=CLASS_LABELS) -> DataFrame:
     """Accuracy, recall and precision per class, with the class names."""
     m = _all_class_metrics(cells, classes)
-    return (m.join(F.broadcast(names), "label", "left")
+    return (m.join(names, "label", "left")
             .select("label", "name", "accuracy", "recall", "precision"))

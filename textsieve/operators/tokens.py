@@ -21,7 +21,7 @@ def section_token_arrays(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LEN
     """Replace ``text`` by ``toks`` (the token array) and ``n_tokens``; other columns are kept."""
     keep = [c for c in sections.columns if c != "text"]
     with_toks = sections.select(*keep, tx.tokens(F.col("text"), min_length).alias("toks"))
-    return with_toks.withColumn("n_tokens", F.size("toks").cast("long"))
+    return with_toks.withColumn("n_tokens", F.coalesce(F.size("toks"), F.lit(0)).cast("long"))
 
 
 def tokenize_sections(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LENGTH) -> DataFrame:

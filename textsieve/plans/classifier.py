@@ -173,7 +173,7 @@ def evaluate_corpus_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = sweep_cells(spark, data_dir)
     names = tables.section_classes(spark, data_dir)
     m = ev.cell_metrics(cells, keys=("n",))
-    return (m.join(F.broadcast(names), "label", "left")
+    return (m.join(names, "label", "left")
             .select("n", "label", "name", "accuracy", "recall", "precision"))
 
 

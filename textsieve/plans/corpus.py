@@ -16,7 +16,6 @@ from textsieve.operators import corpus as ops
 from textsieve.plans import pipeline as pl
 from textsieve.session import work_dir
 from textsieve.sources import tables
-from textsieve.sources import text_files
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 PAGE_MIN_WORDS = 30_000
@@ -28,6 +27,10 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_corpus(tables.corpus_files(spark, data_dir))
 
 
+def _word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.current_word_counts(tables.corpus_files(spark, data_dir))
+
+
 def ingest_files(spark: SparkSession, files: DataFrame, out_dir: str) -> dict:
     """Validate raw file rows and write them to a corpus table and a quarantine table.
 
@@ -81,17 +84,17 @@ def late_arrivals(spark: SparkSession, data_dir: str, min_delay_days: int = 30)
 
 def doc_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-text word count of every current document."""
-    return ops.doc_word_counts(_current(spark, data_dir))
+    return _word_counts(spark, data_dir)
 
 
 def length_filter_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current books of 17,500 to 300,000 words."""
-    return ops.length_filter(ops.doc_word_counts(_current(spark, data_dir)))
+    return ops.length_filter(_word_counts(spark, data_dir))
 
 
 def length_filter_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current books of 35,000 to 150,000 words."""
-    return ops.length_filter(ops.doc_word_counts(_current(spark, data_dir)),
+    return ops.length_filter(_word_counts(spark, data_dir),
                              ops.NARROW_MIN_WORDS, ops.NARROW_MAX_WORDS)
 
 
@@ -103,7 +106,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_band_count(spark: SparkSession, data_dir: str, lo: int = ops.CLASSIFY_MIN_WORDS,
                       hi: int = ops.CLASSIFY_MAX_WORDS) -> DataFrame:
     """How many current books there are and how many lie in the length band."""
-    wc = ops.doc_word_counts(_current(spark, data_dir))
+    wc = _word_counts(spark, data_dir)
     return wc.agg(F.count(F.lit(1)).alias("n_books"),
                   F.count_if(F.col("n_words").between(lo, hi)).alias("n_in_band"))
 
@@ -111,7 +114,7 @@ def length_band_count(spark: SparkSession, data_dir: str, lo: int = ops.CLASSIFY
 def mean_pages(spark: SparkSession, data_dir: str, lo: int = PAGE_MIN_WORDS, hi: int = PAGE_MAX_WORDS,
                words_per_page: int = WORDS_PER_PAGE) -> DataFrame:
     """Mean length in pages of the current books between ``lo`` and ``hi`` words."""
-    wc = ops.doc_word_counts(_current(spark, data_dir))
+    wc = _word_counts(spark, data_dir)
     inside = F.col("n_words").between(lo, hi)
     return wc.agg(
         F.count_if(inside).alias("n_books"),
@@ -121,17 +124,8 @@ def mean_pages(spark: SparkSession, data_dir: str, lo: int = PAGE_MIN_WORDS, hi:
 def approx_length_quantiles(spark: SparkSession, data_dir: str, qs=None, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of current book lengths (rank error at most N / accuracy)."""
     qs = qs or QUANTILES
-    wc = ops.doc_word_counts(_current(spark, data_dir))
+    wc = _word_counts(spark, data_dir)
     got = wc.agg(F.percentile_approx("n_words", qs, accuracy).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("n_words"))
     return (got.select(F.explode(pairs).alias("p"))
             .select(F.col("p.q").alias("q"), F.col("p.n_words").cast("long").alias("n_words")))
-
-
-def read_corpus_folder_from(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of plain-text book files as one row per file."""
-    return text_files.read_text_folder(spark, folder)
-
-
-def current_for_glob(spark: SparkSession, data_dir: str, glob: str) -> DataFrame:
-    return pl.current(tables.corpus_files(spark, data_dir), pl.DEFAULT.with_(input_glob=glob))

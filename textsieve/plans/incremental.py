@@ -116,15 +116,22 @@ class BatchStore:
         entries = self.committed()
         if not entries:
             return None
-        return entries[max(entries)]
+        return max(entries.values(), key=lambda e: e["seq"])
 
     def new_version(self, batch: str) -> str:
         return f"{self.root}/versions/{batch}-{uuid.uuid4().hex}"
 
     def commit(self, batch: str, version: str) -> None:
-        entry = json.dumps({"batch": batch, "version": version})
-        (self.spark.createDataFrame([(entry,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.log_dir}/{batch}"))
+        """Add the batch to the log, as the latest whatever its name.
+
+        The entry is written elsewhere and then renamed, so a job that is
+        stopped meanwhile leaves no half-written entry in the log.
+        """
+        last = self.latest()
+        entry = json.dumps({"seq": last["seq"] + 1 if last else 0, "batch": batch, "version": version})
+        pending = f"{self.root}/pending/{uuid.uuid4().hex}"
+        self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.text(pending)
+        fs.move(self.spark, pending, f"{self.log_dir}/{batch}")
 
     def read(self, name: str) -> DataFrame | None:
         last = self.latest()

@@ -16,7 +16,7 @@ from textsieve.plans.corpus import PAGE_MAX_WORDS, PAGE_MIN_WORDS, WORDS_PER_PAG
 from textsieve.sources import tables
 
 ASCII_SPACE_EDGES = r"^[\x09-\x0d\x20]+|[\x09-\x0d\x20]+$"
-LENGTH_VALUE = r"^([0-9]+)(\.0+)?$"
+LENGTH_VALUE = r"\A([0-9]+)(\.0+)?\z"
 HISTOGRAM_BINS = 500
 # Length ranges of the histograms: name and inclusion test.
 HISTOGRAM_RANGES = [

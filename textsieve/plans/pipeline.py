@@ -12,9 +12,9 @@ and the identical text-fetch shuffle of both sides is reused.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,9 +141,10 @@ def train_tokens(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataF
 
 def model(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
     """The trained word model (label, term, cnt, prob) from the train side."""
-    # The counts feed both the class totals and the probabilities; keeping
-    # them (a vocabulary-sized table) avoids tokenising the train side twice.
-    counts = model_ops.class_term_counts(train_tokens(sections_df, p)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The counts feed both the class totals and the probabilities.  With the
+    # filter stated before both uses their plans are equal, so one shuffle
+    # serves both and the train side is tokenised once.
+    counts = model_ops.class_term_counts(train_tokens(sections_df, p)).filter("label is not null and term is not null")
     totals = model_ops.class_token_totals(counts, p.classes)
     return model_ops.train_model(counts, totals)
 
@@ -179,7 +180,7 @@ def sweep_predictions(sections_df: DataFrame, model_df: DataFrame, ns, p: Classi
     exploded = explode_rows(arrays, ["doc_id", "label", "n_tokens"], F.posexplode_outer("toks"), ["pos", "term"])
     wide = model_ops.model_by_term(model_df, p.classes, value="log")
     scored = exploded.join(wide, "term", "left").repartition("doc_id", "label")
-    floor = float(__import__("math").log(p.unseen_prob))
+    floor = math.log(p.unseen_prob)
     ns_col = F.explode(F.array(*[F.lit(int(n)) for n in ns])).alias("n")
     fanned = scored.select("doc_id", "label", "n_tokens", "pos",
                            *[F.coalesce(F.col(f"lp_{c}"), F.lit(floor)).alias(f"lp_{c}") for c in p.classes],

@@ -15,7 +15,7 @@ from textsieve.operators import evaluate as ev
 from textsieve.operators.segmentation import CLASS_LABELS
 from textsieve.sources import tables
 
-INT32 = r"^[+-]?[0-9]+$"
+INT32 = r"\A[+-]?[0-9]+\z"
 
 
 def unique_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def unique_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _names(spark, data_dir):
-    return F.broadcast(tables.section_classes(spark, data_dir))
+    return tables.section_classes(spark, data_dir)
 
 
 def results_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
