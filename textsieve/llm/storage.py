@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from textsieve.session import work_dir
 from textsieve.sources.tables import table_path
 
+#: Spark's setting by which a finished query deletes its shuffle files.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Hash buckets of the flags that every task gets in among(): as many for any input.
 FLAG_BUCKETS = 1 << 18
 
@@ -21,11 +23,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only its own tasks and nothing upstream runs again.
+    executor costs only its own tasks and nothing upstream runs again.  The
+    shuffle files of the write are of no more use and go when it ends.
     """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = work_dir(spark, job), spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bucket_counts(buckets: DataFrame, size: int) -> DataFrame:
