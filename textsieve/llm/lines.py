@@ -2,8 +2,8 @@
 
 A line is a set of lower-cased words.  Two sets of similarity ``t`` must share
 one of their rarest words: with words ordered by rarity, only a short prefix of
-each line has to be joined.  Length, position and a 64-bit parity sketch bound
-the overlap that a joined pair can still reach, so the join keeps few pairs
+each line has to be joined.  Length, position and a parity sketch bound the
+overlap that a joined pair can still reach, so the join keeps few pairs
 that are not similar, and the rest are verified on their full word sets.
 """
 
@@ -19,6 +19,9 @@ RARITY_BUCKETS = 1 << 16
 #: A word's number is its bucket's frequency class times this, plus its signed 32-bit hash.
 CLASS_STEP = 1 << 33
 
+#: 64-bit numbers in a line's sketch: one over all lines, more for the fewer lines that have a neighbour.
+SHORT_SKETCH, LONG_SKETCH = 1, 4
+
 SIMILARITY_PERCENT = 80
 LEAST_WORDS = 5
 
@@ -55,31 +58,42 @@ def by_rarity(hashes: Column, rarity: Column) -> Column:
     return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1))) + h))
 
 
-def prefixes(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
-    """(line_id, at, size, sketch, prefix) of lines given as (line_id, at, hashes).
+def parity_bits(hashes: Column, part: int, parts: int) -> Column:
+    """A bit for each of 64 classes of the words in one of several parts: whether it holds an odd number of them."""
+    if parts > 1:
+        hashes = F.filter(hashes, lambda h: F.pmod(F.shiftright(h, 6), F.lit(parts)) == part)
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h)))
+
+
+def sketch_columns(length: int) -> list[str]:
+    return [f"sketch_{i}" for i in range(length)]
+
+
+def prefixes(lines: DataFrame, rarity: Column, percent: int, sketch: int) -> DataFrame:
+    """(line_id, at, size, sketch_0 ..., prefix) of lines given as (line_id, at, hashes).
 
     The prefix holds the rarest words, as many as it takes for two lines of
-    ``percent`` similarity to share one.  The sketch has a bit for each of 64
-    hash classes that holds an odd number of words, so two sketches differ in
-    no more bits than the two sets differ in words.
+    ``percent`` similarity to share one.  The sketch has ``sketch`` times 64
+    parity bits, so two sketches differ in no more bits than the two sets
+    differ in words; the longer it is, the longer the lines it tells apart.
     """
     size = F.size("hashes")
     needed = F.floor((size * percent + 99) / 100).cast("int")
-    sketch = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h)))
-    return lines.select("line_id", "at", size.alias("size"), sketch.alias("sketch"), F.slice(by_rarity(F.col("hashes"), rarity), F.lit(1), size - needed + 1).alias("prefix"))
+    bits = [parity_bits(F.col("hashes"), i, sketch).alias(name) for i, name in enumerate(sketch_columns(sketch))]
+    return lines.select("line_id", "at", size.alias("size"), *bits, F.slice(by_rarity(F.col("hashes"), rarity), F.lit(1), size - needed + 1).alias("prefix"))
 
 
 def prefix_words(prefixed: DataFrame) -> DataFrame:
     """One row for each word of each prefix, with its place."""
-    return prefixed.select("line_id", "at", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    return prefixed.select(*(c for c in prefixed.columns if c != "prefix"), F.posexplode("prefix").alias("place", "word"))
 
 
-def may_be_similar(percent: int) -> Column:
+def may_be_similar(percent: int, sketch: int) -> Column:
     """Whether lengths, places and sketches let the prefix rows ``a`` and ``b`` reach the similarity."""
     size_a, size_b, place_a, place_b = (F.col(f"{side}.{name}") for name in ("size", "place") for side in "ab")
     overlap = F.floor((percent * (size_a + size_b) + 99 + percent) / (100 + percent))
     within_reach = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    differing = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    differing = sum((F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in sketch_columns(sketch)), F.lit(0))
     return ((size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent)
             & (within_reach >= overlap) & (differing <= size_a + size_b - 2 * overlap))
 
@@ -87,11 +101,11 @@ def may_be_similar(percent: int) -> Column:
 def lines_with_neighbours(docs: DataFrame, rarity: Column, percent: int, least_words: int) -> DataFrame:
     """Ids of the lines that share a prefix word with another line they may be similar to."""
     lines = lines_of(docs).where(has_words(F.col("line"), least_words)).select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
-    distinct = (prefixes(lines, rarity, percent).groupBy("line_id")
-                .agg(F.min("at").alias("at"), *(F.any_value(c).alias(c) for c in ("size", "sketch", "prefix"))))
+    distinct = (prefixes(lines, rarity, percent, SHORT_SKETCH).groupBy("line_id")
+                .agg(F.min("at").alias("at"), *(F.any_value(c).alias(c) for c in ("size", *sketch_columns(SHORT_SKETCH), "prefix"))))
     words = prefix_words(distinct).drop("line_id")  # the place of a line says as much in fewer bytes
     other = (F.col("a.word") == F.col("b.word")) & (F.col("a.at") != F.col("b.at"))
-    return words.alias("a").join(words.alias("b"), other & may_be_similar(percent), "left_semi").select("at").distinct()
+    return words.alias("a").join(words.alias("b"), other & may_be_similar(percent, SHORT_SKETCH), "left_semi").select("at").distinct()
 
 
 def word_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -114,16 +128,16 @@ def later_similar_lines(sets: DataFrame, rarity: Column, percent: int) -> DataFr
     them, so those are tried first; only lines that match neither meet all
     earlier lines that share a prefix word.
     """
-    words = prefix_words(prefixes(sets, rarity, percent))
+    words = prefix_words(prefixes(sets, rarity, percent, LONG_SKETCH))
     in_order = Window.partitionBy("word").orderBy("at")
-    line = F.struct("line_id", "size", "sketch", "place")
+    line = F.struct("line_id", "size", *sketch_columns(LONG_SKETCH), "place")
     tried = words.select(line.alias("b"), F.array(F.first(line).over(in_order), F.lag(line).over(in_order)).alias("tried"))
-    near = tried.select("b", F.explode("tried").alias("a")).where((F.col("a.line_id") != F.col("b.line_id")) & may_be_similar(percent))
+    near = tried.select("b", F.explode("tried").alias("a")).where((F.col("a.line_id") != F.col("b.line_id")) & may_be_similar(percent, LONG_SKETCH))
     ends = [F.col("a.line_id").alias("earlier"), F.col("b.line_id").alias("later")]
     quick = stored(verified(near.select(ends), sets, percent), "similar-lines")
     rest = words.join(quick, "line_id", "left_anti")
     before = (F.col("a.word") == F.col("b.word")) & (F.col("a.at") < F.col("b.at"))
-    pairs = words.alias("a").join(rest.alias("b"), before & may_be_similar(percent)).select(ends)
+    pairs = words.alias("a").join(rest.alias("b"), before & may_be_similar(percent, LONG_SKETCH)).select(ends)
     return quick.unionByName(verified(pairs, sets, percent))
 
 
