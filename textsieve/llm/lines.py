@@ -70,7 +70,7 @@ def sketch_columns(length: int) -> list[str]:
 
 
 def prefixes(lines: DataFrame, rarity: Column, percent: int, sketch: int) -> DataFrame:
-    """(line_id, at, size, sketch_0 ..., prefix) of lines given as (line_id, at, hashes).
+    """Lines given as (line_id, at, hashes), with columns size, sketch_0 ..., and prefix.
 
     The prefix holds the rarest words, as many as it takes for two lines of
     ``percent`` similarity to share one.  The sketch has ``sketch`` times 64
@@ -80,12 +80,12 @@ def prefixes(lines: DataFrame, rarity: Column, percent: int, sketch: int) -> Dat
     size = F.size("hashes")
     needed = F.floor((size * percent + 99) / 100).cast("int")
     bits = [parity_bits(F.col("hashes"), i, sketch).alias(name) for i, name in enumerate(sketch_columns(sketch))]
-    return lines.select("line_id", "at", size.alias("size"), *bits, F.slice(by_rarity(F.col("hashes"), rarity), F.lit(1), size - needed + 1).alias("prefix"))
+    return lines.select("*", size.alias("size"), *bits, F.slice(by_rarity(F.col("hashes"), rarity), F.lit(1), size - needed + 1).alias("prefix"))
 
 
 def prefix_words(prefixed: DataFrame) -> DataFrame:
     """One row for each word of each prefix, with its place."""
-    return prefixed.select(*(c for c in prefixed.columns if c != "prefix"), F.posexplode("prefix").alias("place", "word"))
+    return prefixed.select(*(c for c in prefixed.columns if c not in ("prefix", "hashes")), F.posexplode("prefix").alias("place", "word"))
 
 
 def may_be_similar(percent: int, sketch: int) -> Column:
@@ -121,14 +121,14 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent).select(F.col("later").alias("line_id")).distinct()
 
 
-def later_similar_lines(sets: DataFrame, rarity: Column, percent: int) -> DataFrame:
-    """Ids of the lines of ``sets`` that are similar to an earlier one.
+def later_similar_lines(sets: DataFrame, percent: int) -> DataFrame:
+    """Ids of the lines of ``sets``, a table of prefixes with long sketches, that are similar to an earlier one.
 
     Most lines of a large group are like its first line or like the one before
     them, so those are tried first; only lines that match neither meet all
     earlier lines that share a prefix word.
     """
-    words = prefix_words(prefixes(sets, rarity, percent, LONG_SKETCH))
+    words = prefix_words(sets)
     in_order = Window.partitionBy("word").orderBy("at")
     line = F.struct("line_id", "size", *sketch_columns(LONG_SKETCH), "place")
     tried = words.select(line.alias("b"), F.array(F.first(line).over(in_order), F.lag(line).over(in_order)).alias("tried"))
@@ -153,8 +153,8 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_wor
     docs = docs.select("doc_id", "text")
     rarity = word_rarity(docs)
     chosen = stored(lines_with_neighbours(docs, rarity, percent, least_words), "neighbour-lines")
-    sets = stored(word_sets(docs, chosen), "line-word-sets")
-    similar = stored(later_similar_lines(sets, rarity, percent), "later-lines")
+    sets = stored(prefixes(word_sets(docs, chosen), rarity, percent, LONG_SKETCH), "line-word-sets")
+    similar = stored(later_similar_lines(sets, percent), "later-lines")
     lines = lines_of(docs).where(has_words(F.col("line"), least_words)).select("at", "line_id")
     marks = (lines.groupBy("line_id").agg(F.min("at").alias("first"), F.count("*").alias("n"))
              .join(similar.withColumn("similar", F.lit(True)), "line_id", "left").where("n > 1 or similar"))
