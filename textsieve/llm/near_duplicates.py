@@ -146,9 +146,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     apart = grouped.join(split, "band", "left_semi").join(sets.select("doc_id", "bits"), "doc_id")
     across = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (differing("a.bits", "b.bits") <= MOST_DIFFERING)
     rest = apart.alias("a").join(apart.alias("b"), across).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    links = links.unionByName(confirmed(rest, docs, width, percent))
+    joined = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(confirmed(rest, docs, width, percent))
 
-    groups = connected_components(links).withColumnRenamed("node", "first")
+    groups = connected_components(joined).withColumnRenamed("node", "first")
     members = signed.select("doc_id", "size", "set_id").join(sets.select("set_id", F.col("doc_id").alias("first")), "set_id", "left").join(groups, "first", "left")
     component = F.when(F.col("size") > 0, F.coalesce("component", "first", "doc_id")).otherwise(F.col("doc_id"))
     return members.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
