@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
 from textsieve.functions.rows import keep_where
+from textsieve.operators import corpus as corpus_ops
+from textsieve.operators import markers as marker_ops
 from textsieve.operators import segmentation as seg_ops
 from textsieve.operators import split as split_ops
 from textsieve.operators import tokens as token_ops
@@ -69,6 +71,13 @@ def segmentation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg_ops.segmentation_profile(annotated_books(spark, data_dir))
 
 
+def marker_offsets_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far from the start or end of books the marker phrases stand, to set the search windows."""
+    files = tables.corpus_files(spark, data_dir)
+    kept = corpus_ops.length_filter(corpus_ops.current_word_counts(files, pl.DEFAULT.path_prefix))
+    return marker_ops.marker_offsets_profile(pl.books(pl.current(files)), kept.agg(F.count("*")).scalar())
+
+
 def equal_chunks(spark: SparkSession, data_dir: str, k: int = token_ops.DEFAULT_CHUNKS) -> DataFrame:
     """Each book body cut into k near-equal runs of words."""
     return token_ops.equal_chunks(seg_ops.extract_body(annotated_books(spark, data_dir)), k)
