@@ -7,16 +7,15 @@ from textsieve.llm.lines import repeated_lines, without_lines
 SCHEMA = "doc_id long, text string, removed string"
 
 
-def remove_by_comparing_all(rows, percent=80, least=5):
+def remove_by_comparing_all(rows, percent=80):
     earlier, result = [], {}
     for doc_id, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         kept = []
         for line in text.split("\n") if text is not None else ():
-            said = [w for w in line.lower().split(" ") if w]
-            words = set(said)
-            if len(said) < least or not any(100 * len(words & e) >= percent * len(words | e) for e in earlier):
+            words = set(line.lower().split())
+            if not words or not any(100 * len(words & e) >= percent * len(words | e) for e in earlier):
                 kept.append(line)
-            if len(said) >= least:
+            if words:
                 earlier.append(words)
         result[doc_id] = None if text is None else "\n".join(kept)
     return result
@@ -45,6 +44,12 @@ def test_many_variants_of_one_line(spark):
     assert [r.doc_id for r in without_lines(docs, repeated_lines(docs), drop_emptied=True).collect()] == [0]
 
 
+def test_short_and_unspaced_lines(spark):
+    rows = [(1, "All rights reserved.\n\n著作権所有\none\ttwo\tthree\tfour\tfive\tsix", ""), (2, "kept\nall rights  reserved.\n\n著作権所有\nsix\u3000one two three four five", ""), (3, "Kept\nAll rights\n \n著作権", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id: r.text for r in without_lines(docs, repeated_lines(docs)).collect()} == {1: rows[0][1], 2: "kept\n", 3: "All rights\n \n著作権"}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert without_lines(docs, repeated_lines(docs)).collect() == []

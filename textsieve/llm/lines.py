@@ -16,28 +16,28 @@ from textsieve.llm.storage import among, bucket_counts, read_corpus_table, store
 
 #: Hash buckets of the word frequencies that every task gets: as many for any vocabulary.
 RARITY_BUCKETS = 1 << 16
-#: A word's number is its bucket's frequency class times this, plus its signed 32-bit hash.
+#: A word's number is its bucket's frequency class times this, plus the upper half of its signed 64-bit hash.
 CLASS_STEP = 1 << 33
 
 #: 64-bit numbers in a line's sketch: one over all lines, more for the fewer lines that have a neighbour.
 SHORT_SKETCH, LONG_SKETCH = 1, 4
 
 SIMILARITY_PERCENT = 80
-LEAST_WORDS = 5
+#: White space of any script, as the inside of a character class.
+BLANK = r"\s\x85\p{Z}"
 
 
 def word_hashes(text: Column) -> Column:
-    """Distinct hashes of a line's lower-cased words."""
-    return F.array_distinct(F.transform(F.array_remove(F.split(F.lower(text), " "), ""), lambda word: F.hash(word)))
+    """Distinct hashes of a line's lower-cased words.
 
-
-def has_words(line: Column, least: int) -> Column:
-    return line.rlike(r"^ *([^ ]+ +){%d}[^ ]" % (least - 1))
+    They have 64 bits, as two lines of one word each are told apart by a single hash.
+    """
+    return F.array_distinct(F.transform(F.array_remove(F.split(F.lower(text), f"[{BLANK}]+"), ""), lambda word: F.xxhash64(word)))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(at, line, line_id) of every line; ``at`` orders lines by document and place."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """(at, line, line_id) of every line that isn't blank; ``at`` orders lines by document and place."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(f"[^{BLANK}]"))
     return lines.select(F.struct("doc_id", "line_no").alias("at"), "line", F.xxhash64("line").alias("line_id"))
 
 
@@ -46,8 +46,8 @@ def word_rarity(docs: DataFrame) -> Column:
 
     The constant has ``RARITY_BUCKETS`` numbers, whatever the vocabulary.
     """
-    words = docs.select(F.explode(F.split(F.lower(F.replace("text", F.lit("\n"), F.lit(" "))), " ")).alias("word"))
-    buckets = words.select(F.hash("word").bitwiseAND(F.lit(RARITY_BUCKETS - 1)).alias("bucket"))
+    words = docs.select(F.explode(F.split(F.lower("text"), f"[{BLANK}]+")).alias("word"))
+    buckets = words.select(F.xxhash64("word").bitwiseAND(F.lit(RARITY_BUCKETS - 1)).alias("bucket"))
     counts = bucket_counts(buckets, RARITY_BUCKETS)
     classes = counts.select(F.array_join(F.transform("counts", lambda n: F.round(4 * F.log2(n + 1)).cast("long") * CLASS_STEP), ","))
     return F.split(F.lit(classes.first()[0]), ",").cast("array<long>")
@@ -55,14 +55,14 @@ def word_rarity(docs: DataFrame) -> Column:
 
 def by_rarity(hashes: Column, rarity: Column) -> Column:
     """Words as numbers, the rarest first; equal words get equal numbers in every line."""
-    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1))) + h))
+    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")) + F.shiftright(h, 32)))
 
 
 def parity_bits(hashes: Column, part: int, parts: int) -> Column:
     """A bit for each of 64 classes of the words in one of several parts: whether it holds an odd number of them."""
     if parts > 1:
         hashes = F.filter(hashes, lambda h: F.pmod(F.shiftright(h, 6), F.lit(parts)) == part)
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h)))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def sketch_columns(length: int) -> list[str]:
@@ -98,9 +98,9 @@ def may_be_similar(percent: int, sketch: int) -> Column:
             & (within_reach >= overlap) & (differing <= size_a + size_b - 2 * overlap))
 
 
-def lines_with_neighbours(docs: DataFrame, rarity: Column, percent: int, least_words: int) -> DataFrame:
+def lines_with_neighbours(docs: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Ids of the lines that share a prefix word with another line they may be similar to."""
-    lines = lines_of(docs).where(has_words(F.col("line"), least_words)).select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
+    lines = lines_of(docs).select("line_id", "at", word_hashes(F.col("line")).alias("hashes"))
     distinct = (prefixes(lines, rarity, percent, SHORT_SKETCH).groupBy("line_id")
                 .agg(F.min("at").alias("at"), *(F.any_value(c).alias(c) for c in ("size", *sketch_columns(SHORT_SKETCH), "prefix"))))
     words = prefix_words(distinct).drop("line_id")  # the place of a line says as much in fewer bytes
@@ -141,21 +141,21 @@ def later_similar_lines(sets: DataFrame, percent: int) -> DataFrame:
     return quick.unionByName(verified(pairs, sets, percent))
 
 
-def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(doc_id, removed): the places of each document's lines that resemble an earlier line.
 
-    Lines are ordered by doc_id, then by place.  A line of at least
-    ``least_words`` words goes if an earlier line of any document,
-    itself removed or not, has a Jaccard similarity of ``percent`` or more on
-    the sets of lower-cased words.  Shorter lines, null texts and rows without
-    a doc_id lose nothing; rows that share a doc_id count as one document.
+    Lines are ordered by doc_id, then by place.  A line goes if an earlier
+    line of any document, itself removed or not, has a Jaccard similarity of
+    ``percent`` or more on the sets of lower-cased words, which any white space
+    parts.  Blank lines, null texts and rows without a doc_id lose nothing;
+    rows that share a doc_id count as one document.
     """
     docs = docs.select("doc_id", "text")
     rarity = word_rarity(docs)
-    chosen = stored(lines_with_neighbours(docs, rarity, percent, least_words), "neighbour-lines")
+    chosen = stored(lines_with_neighbours(docs, rarity, percent), "neighbour-lines")
     sets = stored(prefixes(word_sets(docs, chosen), rarity, percent, LONG_SKETCH), "line-word-sets")
     similar = stored(later_similar_lines(sets, percent), "later-lines")
-    lines = lines_of(docs).where(has_words(F.col("line"), least_words)).select("at", "line_id")
+    lines = lines_of(docs).select("at", "line_id")
     marks = (lines.groupBy("line_id").agg(F.min("at").alias("first"), F.count("*").alias("n"))
              .join(similar.withColumn("similar", F.lit(True)), "line_id", "left").where("n > 1 or similar"))
     gone = lines.join(marks, "line_id").where("similar or at > first")
