@@ -2,7 +2,7 @@
 
 import random
 
-from textsieve.llm.passages import without_repeated_passages
+from textsieve.llm.passages import sentence_runs, without_repeated_passages
 
 
 def test_later_copies_of_a_passage_go(spark):
@@ -26,5 +26,19 @@ def test_later_copies_of_a_passage_go(spark):
     assert found[3] == "" and found[10].startswith("ü. ") and len(found[10]) < len(before[10]) / 2 and passage[:40] not in found[11] and found[11].startswith(alone[:30])
 
 
+def test_any_50_shared_words_hold_a_run():
+    draw = random.Random(8)
+    words = lambda n, ends=" ": "".join("".join(draw.choices("abcdefghijklmnop", k=5)) + draw.choice(ends) + " " for _ in range(n))
+    for i in range(600):
+        shared = words(50, [" "] * 30 + ["."] * (i % 3))
+        one, other = (sentence_runs(words(draw.randrange(40)) + shared + words(draw.randrange(40)))[0] for _ in range(2))
+        assert set(one) & set(other)
+
+
+def test_one_word_repeated(spark):
+    docs = spark.createDataFrame([(1, "word " * 1000), (2, "word " * 500)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_passages(docs).collect()} == {1: "word " * 16, 2: ""}
+
+
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
