@@ -17,7 +17,7 @@ from textsieve.llm.tokens import ByteTokenizer, with_tokens
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents that resemble no language that the corpus teaches."""
     return keep_identified(docs, fit_language_model(docs))
 
 

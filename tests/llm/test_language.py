@@ -46,6 +46,17 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert fit_language_model(docs).languages == []
     assert [tuple(r) for r in identify_languages(docs, fit_language_model(docs)).collect()] == [(1, "und", 0.0)]
+    more = docs.unionByName(spark.createDataFrame([(2, "12 !?", None), (3, None, None)], docs.schema))
+    assert [r.doc_id for r in keep_identified(more, fit_language_model(more)).collect()] == [1]
+
+
+@needs_vocabulary
+def test_unlike_anything_learned(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    noise = "xqzv kjwq zzxv qpwj vkxq jzqw wxkz qvjx"  # made up for the test: letters of no language
+    kept = keep_identified(docs.unionByName(spark.createDataFrame([(-1, noise, None)], docs.schema)), fit_language_model(docs))
+    missing = docs.join(kept, "doc_id", "left_anti").where(r"text rlike '\\p{L}'")
+    assert kept.where("doc_id = -1").count() == 0 and missing.collect() == []
 
 
 @needs_vocabulary

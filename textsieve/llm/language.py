@@ -31,6 +31,8 @@ WORD_SPAN = 24
 LETTERS = re.compile(r"[^\W\d_]{1,%d}" % WORD_SPAN)
 #: Share of every piece probability taken from the average of all languages.
 SHARED_SHARE = 0.02
+#: Share of the learned words so odd that no whole text is as unlikely.
+ODD_SHARE = 0.01
 #: Distinct words remembered by a Python worker, and characters looked at together.
 REMEMBERED_WORDS = 400_000
 CHARS_TOGETHER = 2_000_000
@@ -109,11 +111,16 @@ def expected_counts(pieces: pd.Index, chances: np.ndarray, words: list[bytes], c
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities of the learned languages; scores whole texts."""
+    """Piece probabilities of the learned languages; scores whole texts.
+
+    ``floors`` has for each language the log-probability a letter below which
+    a text doesn't resemble what was learned.
+    """
 
     languages: list[str]
     keys: np.ndarray
     chances: np.ndarray
+    floors: np.ndarray
 
     def __post_init__(self) -> None:
         self.pieces = pd.Index(self.keys)
@@ -121,7 +128,7 @@ class LanguageModel:
         self.scores = np.empty((0, len(self.languages)))
 
     def __getstate__(self) -> dict:
-        return {"languages": self.languages, "keys": self.keys, "chances": self.chances}
+        return {"languages": self.languages, "keys": self.keys, "chances": self.chances, "floors": self.floors}
 
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
@@ -137,10 +144,10 @@ class LanguageModel:
             self.scores = np.concatenate([self.scores, added])
         return np.fromiter((self.known[w] for w in words), dtype=np.int64, count=len(words))
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and posterior probability of each text."""
+    def total_scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and its letters, with one more for each word."""
         total = np.zeros((len(texts), len(self.languages)))
-        lettered = np.zeros(len(texts), dtype=bool)
+        letters = np.zeros(len(texts), dtype=np.int64)
         words: list[str] = []
         owners: list[tuple[int, int]] = []
 
@@ -158,7 +165,7 @@ class LanguageModel:
         for i, text in enumerate(texts):
             found = LETTERS.findall(text.lower()) if text else []
             if found:
-                lettered[i] = True
+                letters[i] = sum(map(len, found)) + len(found)
                 words += found
                 owners.append((i, len(found)))
                 held += len(text)
@@ -166,6 +173,20 @@ class LanguageModel:
                 add_up()
                 held = 0
         add_up()
+        return total, letters
+
+    def recognized(self, texts: list[str | None]) -> np.ndarray:
+        """Whether each text has letters and resembles learned text; without any, letters are enough."""
+        total, letters = self.total_scores(texts)
+        if not self.languages:
+            return letters > 0
+        best = total.argmax(axis=1)
+        return (letters > 0) & (total.max(axis=1) >= self.floors[best] * letters)
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Language and posterior probability of each text."""
+        total, letters = self.total_scores(texts)
+        lettered = letters > 0
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         posterior = np.exp(total - total.max(axis=1, keepdims=True))
@@ -216,7 +237,15 @@ def fit_language_model(labelled: DataFrame, tokenizer_dir: str | None = None, do
     table = np.array(learned).reshape(len(languages), len(keys) + 1).T
     if languages:
         table = (1 - SHARED_SHARE) * table + SHARED_SHARE * table.mean(axis=1, keepdims=True)
-    return LanguageModel(languages, keys, table)
+    floors = [least_score(pieces, table[:, [i]], words[words["lang"] == lang]) for i, lang in enumerate(languages)]
+    return LanguageModel(languages, keys, table, np.array(floors))
+
+
+def least_score(pieces: pd.Index, chances: np.ndarray, words: pd.DataFrame) -> float:
+    """The log-probability a letter that all but a share of ``ODD_SHARE`` of the distinct words reach."""
+    spelled = [w[:WORD_SPAN] for w in words["word"]]
+    scores = log_probabilities(pieces, chances, [b" " + w.encode("utf-8", "replace") for w in spelled])[:, 0] / np.array([len(w) + 1 for w in spelled])
+    return float(np.quantile(scores, ODD_SHARE, method="lower"))
 
 
 def language_column(model: LanguageModel, text: str = "text"):
@@ -242,8 +271,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns."""
-    return docs.where(language_column(model)["lang_pred"] != UNDETERMINED)
+    """The rows of ``docs`` that resemble text of a learned language, with all their columns.
+
+    A text goes if a letter of it is less likely, on average, than in nearly
+    all single words that its likeliest language was learned from.  A model
+    without languages keeps every text with a letter.
+    """
+
+    @F.pandas_udf("boolean")
+    def recognized(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.recognized(texts.tolist()))
+
+    return docs.where(recognized("text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
