@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textsieve.llm.numbering import numbered
+from textsieve.llm.numbering import never_null, numbered
 from textsieve.llm.storage import stored
 
 #: Consecutive nodes that are hashed together, and levels of the tree over one block of leaves.
@@ -127,9 +127,7 @@ def manifest(rows: DataFrame, series: Column, order: Column, leaf: Column, heigh
     so repeated rows give the same root in any order.  Without rows there is no root.
     """
     packed = F.struct(*[F.col(f"`{name}`") for name in rows.columns])
-    # A null series is before all others, also before the empty one.
-    name = F.coalesce(F.concat(F.lit("="), series.cast("string")), F.lit(""))
-    leaves = stored(rows.select(name.alias("series"), order.alias("position"), leaf.alias("digest"), packed.alias("row")), "leaves")
+    leaves = stored(rows.select(never_null(series).alias("series"), order.alias("position"), leaf.alias("digest"), packed.alias("row")), "leaves")
     grown = with_witnesses(leaves, "series", ["position", "digest"], height)
     tops = stored(grown.groupBy("series").agg(F.first("top").alias("digest")), "series-roots")
     whole = with_witnesses(tops.withColumn("all", F.lit("")), "all", ["series"], height)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.storage import stored
@@ -11,6 +11,11 @@ from textsieve.llm.storage import stored
 ROW_BITS = 33
 
 
+def never_null(key: Column) -> Column:
+    """Text that is equal for equal keys and sorts like a key's own text, null first."""
+    return F.coalesce(F.concat(F.lit("="), key.cast("string")), F.lit(""))
+
+
 def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     """``rows`` with their ``place`` in their group, from 0, and the group's number of ``members``.
 
