@@ -57,7 +57,7 @@ def test_words_are_forgotten_when_there_are_many(monkeypatch, whole):
 @needs_vocabulary
 def test_files_hold_all_documents_in_order(spark, tmp_path, whole, monkeypatch):
     monkeypatch.setattr("textsieve.llm.token_files.FILE_BYTES", 2000)
-    texts = [(7, "a b c"), (-3, None), (None, "no id"), (5, "word " * 3000), (9, ""), (2, "<|endoftext|>"), (6, "日本語" * 900), (7, "twice"), (1 << 40, "end")]
+    texts = [(7, "a b c"), (-3, None), (None, "no id"), (5, "word " * 3000), (9, ""), (2, "<|endoftext|>"), (6, "日本語" * 900), (7, "twice"), ((1 << 60) + 1, "end")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, record string")
     write_token_files(docs, f"{tmp_path}/files", read_vocabulary())
     rows = sorted(read_token_files(spark, f"{tmp_path}/files").collect(), key=lambda r: r.start)

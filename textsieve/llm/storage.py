@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Queries that run meanwhile delete their shuffle files when they end."""
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -27,12 +41,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     shuffle files of the write are of no more use and go when it ends.
     """
     spark = df.sparkSession
-    path, before = work_dir(spark, job), spark.conf.get(RELEASE_SHUFFLES, "false")
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    path = work_dir(spark, job)
+    with shuffles_released(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

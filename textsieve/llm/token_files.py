@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.simple8b import pack, unpack
-from textsieve.llm.storage import read_corpus_table, stored
+from textsieve.llm.storage import read_corpus_table, shuffles_released
 from textsieve.llm.word_encoding import encoder, read_vocabulary
 from textsieve.session import work_dir
 
 #: Ends every record, so that cut-off files are noticed.
 MARK = "TOKENS8\n"
 HEAD = 4
-#: Ids in a block, and bytes of records in a file, about.
-BLOCK, FILE_BYTES = 1024, 64 << 20
+#: Ids in a block, and bytes of text whose ids go into one file, about.
+BLOCK, FILE_BYTES = 1024, 32 << 20
 #: Code words that are decoded at once.
 AT_ONCE = 1 << 19
 
@@ -56,11 +56,11 @@ def record_column(vocabulary: str, end_id: int, doc_id: str = "doc_id", text: st
         for at in range(0, len(texts), 1000):
             ids, sizes = encoder(vocabulary).encode([t or "" for t in texts[at:at + 1000]])
             ids = np.insert(ids, np.cumsum(sizes), end_id)
-            known = [None if pd.isna(i) else int(i) for i in doc_ids[at:at + 1000]]
+            known = [None if i is None else int(i) for i in doc_ids[at:at + 1000]]
             found += records(known, ids, sizes + 1)
         return pd.Series(found, dtype=object)
 
-    return encode(F.col(doc_id), F.col(text))
+    return encode(F.col(doc_id).cast("string"), F.col(text))
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0) -> None:
@@ -70,11 +70,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     Empty texts have the end id only.  Other columns are ignored.  Beside the
     files, a table of one row for each says how many ids stand before it.
     """
-    spark = docs.sparkSession
-    encoded = stored(docs.select("doc_id", record_column(vocabulary, end_id).alias("record")), "token-records")
-    size = encoded.agg(F.sum(F.octet_length("record"))).first()[0] or 0
-    in_order = encoded.repartitionByRange(size // FILE_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
-    in_order.select(F.col("record").cast("string")).write.option("lineSep", MARK).text(f"{folder}/ids")
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    in_order = docs.repartitionByRange(size // FILE_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
+    records = in_order.select(record_column(vocabulary, end_id).cast("string"))
+    with shuffles_released(spark):
+        records.write.option("lineSep", MARK).text(f"{folder}/ids")
 
     def count(contents: pd.Series) -> pd.Series:
         return pd.Series([sum(size for _, size, _, _ in heads(content)) for content in contents], dtype="int64")
@@ -128,10 +129,10 @@ def read_token_files(spark: SparkSession, folder: str, value: Callable[[np.ndarr
             for at, content in zip(batch["before"].tolist(), batch["content"]):
                 found = documents(content)
                 while rows := [(doc_id, len(ids), value(ids)) for doc_id, ids in islice(found, 1000)]:
-                    frame = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "value"]).astype({"doc_id": "Int64"})
-                    frame.insert(1, "start", at + frame["n_tokens"].cumsum() - frame["n_tokens"])
-                    at += int(frame["n_tokens"].sum())
-                    yield frame
+                    doc_ids, sizes, values = zip(*rows)
+                    stops = at + np.cumsum(sizes)
+                    yield pd.DataFrame({"doc_id": pd.array(doc_ids, dtype="Int64"), "start": stops - sizes, "n_tokens": sizes, "value": values})
+                    at = int(stops[-1])
 
     starts = spark.read.schema("file long, before long").parquet(f"{folder}/starts")
     return files(spark, folder).join(starts, "file").select("before", "content").mapInPandas(read, f"doc_id long, start long, n_tokens long, value {kind}")
