@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from textsieve.llm.tokens import ByteTokenizer, decode_documents, document_token_digests, encode_documents
+from textsieve.llm.tokens import ByteTokenizer, decode_documents, document_token_digests, encode_documents, with_tokens
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -49,3 +49,10 @@ def test_digests(spark, sf001, whole):
         ids = whole.encode(texts[r.doc_id]).tolist()
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_tokens_beside_other_columns(spark, whole):
+    docs = spark.createDataFrame([((1 << 60) + 1, "one two", "x"), (None, "é", "y"), (3, None, "z")], "doc_id long, text string, ids string")
+    found = {r.doc_id: (r.ids, r.n_tokens, r.exact) for r in with_tokens(docs, whole).collect()}
+    assert found == {i: (whole.encode(t or "").tolist(), len(whole.encode(t or "")), True) for i, t, _ in docs.collect()}
+    assert with_tokens(docs.limit(0), whole).collect() == []

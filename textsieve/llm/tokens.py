@@ -11,12 +11,17 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from textsieve.llm.storage import read_corpus_table
 
@@ -25,6 +30,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters, and tokens, that are handled in one piece.
 LEAF = 1 << 16
+#: Texts that a task holds with their ids at once.
+TEXTS = 500
 
 
 def last_word_end(text: str) -> int:
@@ -125,16 +132,37 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     return encoded.select("doc_id", "ids", decoded_bytes(tokenizer).alias("decoded"))
 
 
+def map_coded(docs: DataFrame, tokenizer: ByteTokenizer, describe: Callable[[str, np.ndarray, bytes], tuple], fields: str) -> DataFrame:
+    """doc_id of every row and the ``fields`` that ``describe`` makes of its text, the text's ids and their decoding.
+
+    Each text is encoded once, and few texts are held at a time.  A null text is as an empty one.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    schema = T.StructType([docs.schema["doc_id"], *docs.sparkSession.createDataFrame([], fields).schema])
+    types = to_arrow_schema(schema)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part, rows = batch.slice(at, TEXTS), []
+                for text in part["text"].to_pylist():
+                    ids = tokenizer.encode(text)
+                    rows.append(describe(text, ids, tokenizer.decode(ids)))
+                values = [pa.array(column, kind) for column, kind in zip(zip(*rows), types.types[1:])]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *values], types.names)
+
+    return docs.mapInArrow(code, schema)
+
+
 def with_tokens(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     """(doc_id, ids, n_tokens, exact) of every row; ``exact`` says that the ids decode to the text."""
-    ids = docs.select("doc_id", "text", token_ids(tokenizer).alias("ids"))
-    same = decoded_bytes(tokenizer) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("exact"))
+    return map_coded(docs, tokenizer, lambda text, ids, decoded: (ids, len(ids), decoded == text.encode()), "ids array<int>, n_tokens int, exact boolean")
 
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
-    tokenizer = ByteTokenizer.read()
-    coded = decode_documents(encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer), tokenizer)
-    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spelled.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    def digests(text: str, ids: np.ndarray, decoded: bytes) -> tuple:
+        return len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(), sha256(decoded).hexdigest()
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return map_coded(docs, ByteTokenizer.read(), digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
