@@ -136,6 +136,26 @@ def train(secs, classes=(0, 1, 2), mapping=None):
     return model
 
 
+class Smoothed(dict):
+    """Counts that give (count + 1) / size for any word."""
+
+    def get(self, word, _):
+        return (super().get(word, 0) + 1) / self.size
+
+
+def train_smoothed(secs):
+    """Word probabilities by a Laplace estimator, None for every class without training text."""
+    counts = [Smoothed() for _ in range(3)]
+    for d, parts in secs.items():
+        for label, text in parts.items() if not is_test(d) else ():
+            for w in tokens(text):
+                counts[label][w] = counts[label].setdefault(w, 0) + 1
+    words = len(set().union(*counts))
+    for c in counts:
+        c.size = sum(c.values()) + words
+    return counts if words else [{}, {}, {}]
+
+
 def decide(ll, classes, tie):
     for c in classes:
         if all(ll[c] - ll[j] > 1e-9 for j in classes if j != c):

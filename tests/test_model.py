@@ -30,8 +30,7 @@ def test_probabilities(model):
 def scores(spark, model, n):
     rows = [(f"b{i}", 1, text) for i, (text, _) in enumerate(BLOCKS)]
     secs = spark.createDataFrame(rows, "doc_id string, label int, text string")
-    toks = tk.block_tokens(tk.section_token_arrays(secs), n)
-    return m.score_blocks(toks, model)
+    return m.score_blocks(tk.section_token_arrays(secs), model, n)
 
 
 def test_decisions(spark, model):
@@ -63,3 +62,21 @@ def test_totals_include_empty_class(spark):
 def test_top_terms(model):
     got = [(r.label, r.rank, r.term) for r in m.top_class_terms(model, 1).orderBy("label").collect()]
     assert got == [(0, 1, "ebook"), (1, 1, "whale"), (2, 1, "terms")]
+
+
+def test_term_probability(spark, model):
+    rows = [("b", 0, "ebook title ebook other title"), ("b", 1, "whale")]
+    arrays = tk.section_token_arrays(spark.createDataFrame(rows, "doc_id string, label int, text string"))
+    got = {(r.label, r.block_id, r.term, r.cls): (r.cnt, r.prob) for r in m.term_probability(arrays, model, 3).collect()}
+    assert got == {(0, 0, "ebook", 0): (2, 0.75), (0, 0, "ebook", 1): (2, 1e-8), (0, 0, "ebook", 2): (2, 1e-8),
+                   (0, 0, "title", 0): (1, 0.25), (0, 0, "title", 1): (1, 0.25), (0, 0, "title", 2): (1, 1e-8)}
+
+
+def test_smoothed_scores(spark):
+    """Ten training tokens and six distinct terms in all, as in the hand-worked set."""
+    secs = spark.createDataFrame(TRAIN, "doc_id string, label int, text string")
+    by_term, unseen = m.smoothed_by_term(m.class_term_counts(tk.tokenize_sections(secs)))
+    got = {r.term: [r.lp_0, r.lp_1, r.lp_2] for r in by_term.collect()}
+    assert got["title"] == pytest.approx([math.log(2 / 10), math.log(2 / 10), math.log(1 / 10)])
+    assert got["terms"] == pytest.approx([math.log(1 / 10), math.log(1 / 10), math.log(4 / 10)])
+    assert spark.range(1).select(*unseen).first()[:] == pytest.approx([math.log(1 / 10)] * 3)

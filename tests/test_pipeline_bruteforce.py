@@ -53,6 +53,15 @@ def test_sweep_matches(spark, tables):
                 assert got[(n, a, p)] == cells.get((a, p), 0), (n, a, p)
 
 
+def test_smoothed_sweep_matches(spark, tables):
+    data_dir, rows = tables
+    secs = bf.sections(rows)
+    got = {(r.n, r.actual, r.predicted): r.cnt for r in classifier.smoothed_model_evaluation(spark, data_dir).collect()}
+    for n in (3, 5, 10, 15, 20, 25):
+        cells = bf.confusion(secs, bf.train_smoothed(secs), n)
+        assert {k[1:]: v for k, v in got.items() if k[0] == n} == {(a, p): cells.get((a, p), 0) for a in range(3) for p in range(3)}
+
+
 def test_single_length_equals_sweep(spark, tables):
     data_dir, _ = tables
     one = {(r.actual, r.predicted): r.cnt for r in classifier.confusion_counts(spark, data_dir, 5).collect()}

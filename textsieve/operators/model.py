@@ -2,20 +2,20 @@
 
 Training is a partial-plus-final hash aggregate of (label, term).  For
 scoring, the model is pivoted to one row per term with one log-probability
-column per class, so every test token needs a single equi-join on ``term``
-and every block a single aggregate.  The join is left to the planner: with
-adaptive execution it becomes a broadcast only when the measured vocabulary
-is small, and a skew-split shuffle join otherwise (the vocabulary grows with
-the corpus, and a few common terms are hot).
+column per class.  Each distinct term of a section meets the model once, with
+the positions where it stands, so a common word costs a row per section and
+not per occurrence.  The join is left to the planner: with adaptive execution
+it becomes a broadcast only when the measured vocabulary is small.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsieve.operators import tokens as token_ops
 from textsieve.operators.segmentation import CLASS_LABELS
 
 # Probability given to a term that a class never saw in training.
@@ -60,33 +60,65 @@ def model_by_term(model: DataFrame, classes=CLASS_LABELS, value: str = "log") ->
     return model.groupBy("term").agg(*[val(c) for c in classes])
 
 
-def term_probability(block_terms: DataFrame, model: DataFrame, classes=CLASS_LABELS,
-                     unseen_prob: float = UNSEEN_PROB,
-                     keys=("doc_id", "label", "block_id")) -> DataFrame:
-    """Model probability of every (block, term) under every class, floor when unseen."""
-    wide = model_by_term(model, classes, value="prob")
-    joined = block_terms.join(wide, "term", "left")
-    per_cls = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("cls"), F.coalesce(F.col(f"lp_{c}"), F.lit(unseen_prob)).alias("prob"))
-        for c in classes]))
-    return (joined.select(*keys, "term", "cnt", per_cls.alias("p"))
-            .select(*keys, "term", F.col("p.cls").alias("cls"), "cnt", F.col("p.prob").alias("prob")))
+def smoothed_by_term(counts: DataFrame, classes=CLASS_LABELS) -> tuple[DataFrame, list[Column]]:
+    """Scores with a Laplace estimator: those of the terms that training saw, and those of all others.
+
+    P(term | class) = (count + 1) / (class total + V), where V is the number of
+    distinct terms of all classes together.  Null for all without training text.
+    """
+    by_term = counts.groupBy("term").agg(*[F.coalesce(F.sum(F.when(F.col("label") == c, F.col("cnt"))), F.lit(0)).alias(f"n_{c}") for c in classes])
+    sizes = by_term.agg(F.struct(F.count(F.lit(1)).alias("terms"), *[F.sum(f"n_{c}").alias(f"n_{c}") for c in classes]).alias("sizes")).scalar()
+
+    def score(c: int, cnt: Column) -> Column:
+        return F.ln(F.try_divide(cnt + F.lit(1.0), sizes[f"n_{c}"] + sizes["terms"]))
 
+    return by_term.select("term", *[score(c, F.col(f"n_{c}")).alias(f"lp_{c}") for c in classes]), [score(c, F.lit(0)) for c in classes]
 
-def score_blocks(block_tokens: DataFrame, model: DataFrame, classes=CLASS_LABELS,
-                 unseen_prob: float = UNSEEN_PROB, keys=("doc_id", "label", "block_id"),
-                 weight_col: str | None = None) -> DataFrame:
-    """Log-likelihood ``ll_<c>`` of every block under every class.
 
-    ``block_tokens`` has one row per token (or per term with ``weight_col``
-    holding its count).  Scores are sums of logs, so they never underflow.
+def unseen_scores(prob: float = UNSEEN_PROB, classes=CLASS_LABELS) -> list[Column]:
+    """The log-probability of a term that a class never saw, for each class."""
+    return [F.lit(math.log(prob)) for _ in classes]
+
+
+def score_tokens(arrays: DataFrame, by_term: DataFrame, unseen: list[Column], classes=CLASS_LABELS,
+                 keys=("doc_id", "label")) -> DataFrame:
+    """Every token of the sections with its score ``lp_<c>`` in each class: keys, n_tokens, pos, term, scores.
+
+    ``by_term`` has the scores of the terms that training saw, ``unseen``
+    those of all others.  The tokens of a section end up in one partition, so
+    sums over its blocks, of any length, need no further shuffle.
     """
-    wide = model_by_term(model, classes, value="log")
-    floor = math.log(unseen_prob)
-    joined = block_tokens.join(wide, "term", "left")
-    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    return joined.groupBy(*keys).agg(*[
-        F.sum(w * F.coalesce(F.col(f"lp_{c}"), F.lit(floor))).alias(f"ll_{c}") for c in classes])
+    scored = token_ops.term_positions(arrays, keys).join(by_term, "term", "left").repartition(*keys)
+    lps = [F.coalesce(F.col(f"lp_{c}"), other).alias(f"lp_{c}") for c, other in zip(classes, unseen)]
+    return scored.select(*keys, "n_tokens", F.explode("positions").alias("pos"), "term", *lps)
+
+
+def in_blocks(scored: DataFrame, n: Column) -> DataFrame:
+    """Tokens that fall in a complete block of ``n``, with its ``block_id``."""
+    complete = F.col("pos") < F.col("n_tokens") - F.col("n_tokens") % n
+    return scored.filter(complete).withColumn("block_id", (F.col("pos") / n).cast("int"))
+
+
+def sum_blocks(scored: DataFrame, n: Column, classes=CLASS_LABELS, keys=("doc_id", "label")) -> DataFrame:
+    """Log-likelihood ``ll_<c>`` of every block under every class: sums of logs, which never underflow."""
+    return in_blocks(scored, n).groupBy(*keys, "block_id").agg(*[F.sum(f"lp_{c}").alias(f"ll_{c}") for c in classes])
+
+
+def score_blocks(arrays: DataFrame, model: DataFrame, n: int, classes=CLASS_LABELS,
+                 unseen_prob: float = UNSEEN_PROB, keys=("doc_id", "label")) -> DataFrame:
+    """Log-likelihood ``ll_<c>`` of every disjoint block of ``n`` tokens under every class."""
+    scored = score_tokens(arrays, model_by_term(model, classes), unseen_scores(unseen_prob, classes), classes, keys)
+    return sum_blocks(scored, F.lit(n), classes, keys)
+
+
+def term_probability(arrays: DataFrame, model: DataFrame, n: int, classes=CLASS_LABELS,
+                     unseen_prob: float = UNSEEN_PROB, keys=("doc_id", "label")) -> DataFrame:
+    """Count of every term of every block, and its probability under each class, ``unseen_prob`` when unseen."""
+    by_term = model_by_term(model, classes, value="prob")
+    tokens = in_blocks(score_tokens(arrays, by_term, [F.lit(unseen_prob)] * len(classes), classes, keys), F.lit(n))
+    counted = tokens.groupBy(*keys, "block_id", "term").agg(F.count(F.lit(1)).alias("cnt"), *[F.first(f"lp_{c}").alias(f"lp_{c}") for c in classes])
+    per_cls = F.explode(F.array(*[F.struct(F.lit(c).alias("cls"), F.col(f"lp_{c}").alias("prob")) for c in classes]))
+    return counted.select(*keys, "block_id", "term", "cnt", per_cls.alias("p")).select(*keys, "block_id", "term", "p.cls", "cnt", "p.prob")
 
 
 def decide(classes=CLASS_LABELS, tie_label: int | None = None, tolerance: float = TIE_TOLERANCE) -> F.Column:

@@ -69,6 +69,12 @@ def block_tokens(arrays: DataFrame, n: int = DEFAULT_BLOCK_LENGTH, keys=("doc_id
             .select(*keys, (F.col("pos") / F.lit(n)).cast("int").alias("block_id"), "term"))
 
 
+def term_positions(arrays: DataFrame, keys=("doc_id", "label")) -> DataFrame:
+    """One row per distinct term of a section: keys, n_tokens, term and the positions where it stands."""
+    exploded = explode_rows(arrays, [*keys, "n_tokens"], F.posexplode_outer("toks"), ["pos", "term"])
+    return exploded.groupBy(*keys, "n_tokens", "term").agg(F.collect_list("pos").alias("positions"))
+
+
 def block_term_counts(arrays: DataFrame, n: int = DEFAULT_BLOCK_LENGTH, keys=("doc_id", "label")) -> DataFrame:
     """Bag of words of every block: keys, block_id, term, cnt."""
     return term_counts(block_tokens(arrays, n, keys), keys=(*keys, "block_id"))

@@ -70,8 +70,7 @@ def block_term_counts(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) ->
 def term_probability(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Model probability of every term of every test block under every class."""
     secs, model = _sections_and_model(spark, data_dir)
-    bags = token_ops.block_term_counts(pl.test_arrays(secs), n)
-    return model_ops.term_probability(bags, model)
+    return model_ops.term_probability(pl.test_arrays(secs), model, n)
 
 
 def _scores(spark, data_dir, n, p=pl.DEFAULT):
@@ -150,16 +149,15 @@ def classify_new_books(spark: SparkSession, data_dir: str, n: int = DEFAULT_N,
     books = keep_where(annotated.select("doc_id", "text_norm", "reason"),
                        F.col("reason").isNull() & is_test, ["doc_id", "text_norm"])
     arrays = token_ops.section_token_arrays(books.withColumnRenamed("text_norm", "text"), p.min_token_length)
-    toks = token_ops.block_tokens(arrays, n, keys=("doc_id",))
     model = pl.model(labelled_sections(spark, data_dir, p), p)
-    scores = model_ops.score_blocks(toks, model, p.classes, p.unseen_prob, keys=("doc_id", "block_id"))
+    scores = model_ops.score_blocks(arrays, model, n, p.classes, p.unseen_prob, keys=("doc_id",))
     return model_ops.classify_scores(scores, p.classes, p.tie_label, keys=("doc_id", "block_id"))
 
 
 def sweep_cells(spark: SparkSession, data_dir: str, ns=SWEEP_LENGTHS, p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
     """Zero-filled confusion cells for every block length, from one model and one tokenisation."""
     secs, model = _sections_and_model(spark, data_dir, p)
-    preds = pl.sweep_predictions(secs, model, ns, p)
+    preds = pl.sweep_predictions(secs, model_ops.model_by_term(model, p.classes), model_ops.unseen_scores(p.unseen_prob, p.classes), ns, p)
     return ev.zero_filled(ev.confusion_counts(preds, keys=("n",)), ns, p.classes)
 
 
@@ -168,6 +166,14 @@ def block_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_cells(spark, data_dir)
 
 
+def smoothed_model_evaluation(spark: SparkSession, data_dir: str, ns=SWEEP_LENGTHS, p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
+    """The same confusion cells with a Laplace estimator instead of the fixed floor for unseen terms."""
+    secs = labelled_sections(spark, data_dir, p)
+    by_term, unseen = model_ops.smoothed_by_term(pl.train_counts(secs, p), p.classes)
+    preds = pl.sweep_predictions(secs, by_term, unseen, ns, p)
+    return ev.zero_filled(ev.confusion_counts(preds, keys=("n",)), ns, p.classes)
+
+
 def evaluate_corpus_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, recall and precision per block length of the sweep."""
     cells = sweep_cells(spark, data_dir)
@@ -189,7 +195,7 @@ def two_class_boilerplate_eval(spark: SparkSession, data_dir: str, n: int = DEFA
     model = pl.model(secs, p)
     keys = ("doc_id", "section", "label")
     test = pl.side(secs, "test", p).select(*keys, "text")
-    toks = token_ops.block_tokens(token_ops.section_token_arrays(test, p.min_token_length), n, keys=keys)
-    scores = model_ops.score_blocks(toks, model, p.classes, p.unseen_prob, keys=(*keys, "block_id"))
+    arrays = token_ops.section_token_arrays(test, p.min_token_length)
+    scores = model_ops.score_blocks(arrays, model, n, p.classes, p.unseen_prob, keys=keys)
     preds = model_ops.classify_scores(scores, p.classes, p.tie_label, keys=(*keys, "block_id"))
     return ev.zero_filled(ev.confusion_counts(preds).withColumn("n", F.lit(n)), [n], p.classes)

@@ -12,15 +12,13 @@ and the identical text-fetch shuffle of both sides is reused.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions import segment as sg
 from textsieve.functions import text as tx
-from textsieve.functions.rows import explode_rows
 from textsieve.operators import corpus as corpus_ops
 from textsieve.operators import model as model_ops
 from textsieve.operators import segmentation as seg_ops
@@ -139,12 +137,18 @@ def train_tokens(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataF
     return token_ops.tokenize_sections(side(sections_df, "train", p), p.min_token_length)
 
 
+def train_counts(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
+    """Term counts of each class's training text, for several uses.
+
+    With the filter stated before all uses their plans are equal, so one
+    shuffle serves them and the train side is tokenised once.
+    """
+    return model_ops.class_term_counts(train_tokens(sections_df, p)).filter("label is not null and term is not null")
+
+
 def model(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
     """The trained word model (label, term, cnt, prob) from the train side."""
-    # The counts feed both the class totals and the probabilities.  With the
-    # filter stated before both uses their plans are equal, so one shuffle
-    # serves both and the train side is tokenised once.
-    counts = model_ops.class_term_counts(train_tokens(sections_df, p)).filter("label is not null and term is not null")
+    counts = train_counts(sections_df, p)
     totals = model_ops.class_token_totals(counts, p.classes)
     return model_ops.train_model(counts, totals)
 
@@ -157,8 +161,7 @@ def test_arrays(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFr
 def block_scores(sections_df: DataFrame, model_df: DataFrame, n: int,
                  p: ClassifierParams = DEFAULT) -> DataFrame:
     """Log-likelihood of every disjoint n-token block of every test section."""
-    toks = token_ops.block_tokens(test_arrays(sections_df, p), n)
-    return model_ops.score_blocks(toks, model_df, p.classes, p.unseen_prob)
+    return model_ops.score_blocks(test_arrays(sections_df, p), model_df, n, p.classes, p.unseen_prob)
 
 
 def predictions(sections_df: DataFrame, model_df: DataFrame, n: int,
@@ -168,25 +171,15 @@ def predictions(sections_df: DataFrame, model_df: DataFrame, n: int,
     return model_ops.classify_scores(scores, p.classes, p.tie_label)
 
 
-def sweep_predictions(sections_df: DataFrame, model_df: DataFrame, ns, p: ClassifierParams = DEFAULT) -> DataFrame:
+def sweep_predictions(sections_df: DataFrame, by_term: DataFrame, unseen: list[Column], ns,
+                      p: ClassifierParams = DEFAULT) -> DataFrame:
     """Predictions at several block lengths from one tokenisation and one model join.
 
-    Each test token is joined to the model once.  The scored tokens are then
-    shuffled once by section, and fanned out to every block length inside
-    the section's partition, so the fan-out never crosses the network and the
-    block sums need no further shuffle.
+    ``by_term`` and ``unseen`` are as in :func:`model_ops.score_tokens`.  The
+    scored tokens are fanned out to every block length inside the section's
+    partition, so the fan-out never crosses the network.
     """
-    arrays = test_arrays(sections_df, p)
-    exploded = explode_rows(arrays, ["doc_id", "label", "n_tokens"], F.posexplode_outer("toks"), ["pos", "term"])
-    wide = model_ops.model_by_term(model_df, p.classes, value="log")
-    scored = exploded.join(wide, "term", "left").repartition("doc_id", "label")
-    floor = math.log(p.unseen_prob)
-    ns_col = F.explode(F.array(*[F.lit(int(n)) for n in ns])).alias("n")
-    fanned = scored.select("doc_id", "label", "n_tokens", "pos",
-                           *[F.coalesce(F.col(f"lp_{c}"), F.lit(floor)).alias(f"lp_{c}") for c in p.classes],
-                           ns_col)
-    in_block = fanned.filter(F.col("pos") < F.col("n_tokens") - F.col("n_tokens") % F.col("n"))
-    keys = ("n", "doc_id", "label", "block_id")
-    scores = (in_block.withColumn("block_id", (F.col("pos") / F.col("n")).cast("int"))
-              .groupBy(*keys).agg(*[F.sum(f"lp_{c}").alias(f"ll_{c}") for c in p.classes]))
-    return model_ops.classify_scores(scores, p.classes, p.tie_label, keys=keys)
+    scored = model_ops.score_tokens(test_arrays(sections_df, p), by_term, unseen, p.classes)
+    fanned = scored.drop("term").withColumn("n", F.explode(F.array(*[F.lit(int(n)) for n in ns])))
+    scores = model_ops.sum_blocks(fanned, F.col("n"), p.classes, keys=("n", "doc_id", "label"))
+    return model_ops.classify_scores(scores, p.classes, p.tie_label, keys=("n", "doc_id", "label", "block_id"))
