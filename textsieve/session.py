@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the corpus jobs at any scale: adaptive execution
 # re-plans joins by their measured size (a checked broadcast) and splits skewed
@@ -26,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Spark's setting by which a finished query deletes its shuffle files.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "textsieve",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -70,6 +75,31 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/textsieve/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Queries that run meanwhile delete their shuffle files when they end."""
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only its own tasks and nothing upstream runs again.  The
+    shuffle files of the write are of no more use and go when it ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    with shuffles_released(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """A plain file-system path for a ``file:`` URI or a path without a scheme."""
     if path.startswith("file://"):
