@@ -12,8 +12,9 @@ from textsieve.llm.decontamination import without_benchmark
 from textsieve.llm.language import fit_language_model, keep_identified
 from textsieve.llm.lines import repeated_lines, without_lines
 from textsieve.llm.near_duplicates import keep_first_of_each
-from textsieve.llm.storage import read_corpus_table, stored
+from textsieve.llm.storage import read_corpus_table
 from textsieve.llm.tokens import ByteTokenizer, with_tokens
+from textsieve.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
