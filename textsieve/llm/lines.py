@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsieve.llm.storage import among, bucket_counts, read_corpus_table, stored
+from textsieve.llm.storage import among, bucket_counts, read_corpus_table
+from textsieve.session import stored
 
 #: Hash buckets of the word frequencies that every task gets: as many for any vocabulary.
 RARITY_BUCKETS = 1 << 16

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from textsieve.llm.components import connected_components
 from textsieve.llm.hashing import BASE, BYTE_VALUES, mixed, odd_numbers, runs_of, span_hashes, text_bytes
-from textsieve.llm.storage import among, read_corpus_table, stored
+from textsieve.llm.storage import among, read_corpus_table
+from textsieve.session import stored
 
 #: Hash functions, those of them in bands, and minima in a band: at similarity 0.8, five in 100 million pairs share no band.
 MINIMA, BANDED, BAND = 256, 128, 4

@@ -1,18 +1,12 @@
-"""Reading the training-data tables and keeping intermediate results on shared storage."""
+"""Reading the training-data tables, and rows whose keys are among others."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.session import work_dir
 from textsieve.sources.tables import table_path
 
-#: Spark's setting by which a finished query deletes its shuffle files.
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Hash buckets of the flags that every task gets in among(): as many for any input.
 FLAG_BUCKETS = 1 << 18
 
@@ -22,31 +16,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Queries that run meanwhile delete their shuffle files when they end."""
-    before = spark.conf.get(RELEASE_SHUFFLES, "false")
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only its own tasks and nothing upstream runs again.  The
-    shuffle files of the write are of no more use and go when it ends.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, job)
-    with shuffles_released(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def bucket_counts(buckets: DataFrame, size: int) -> DataFrame:
     """One row: how many rows of ``buckets`` fall into each of ``size`` hash buckets, as an array."""
     counted = buckets.groupBy("bucket").agg(F.count("*").alias("n"))

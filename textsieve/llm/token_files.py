@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.simple8b import pack, unpack
-from textsieve.llm.storage import read_corpus_table, shuffles_released
+from textsieve.llm.storage import read_corpus_table
 from textsieve.llm.word_encoding import encoder, read_vocabulary
-from textsieve.session import work_dir
+from textsieve.session import shuffles_released, work_dir
 
 #: Ends every record, so that cut-off files are noticed.
 MARK = "TOKENS8\n"
