@@ -159,12 +159,12 @@ def length_filter(word_counts: DataFrame, min_words: int = CLASSIFY_MIN_WORDS,
 
 
 def books_in_band(current: DataFrame, min_words: int = CLASSIFY_MIN_WORDS,
-                  max_words: int = CLASSIFY_MAX_WORDS) -> DataFrame:
-    """Current documents kept by the length filter, with their raw text and n_words."""
-    counted = current.select("doc_id", "text", tx.word_count(F.col("text")).alias("n_words"))
+                  max_words: int = CLASSIFY_MAX_WORDS, keep=()) -> DataFrame:
+    """Current documents kept by the length filter, with their raw text, n_words and the columns in ``keep``."""
+    counted = current.select("doc_id", *keep, "text", tx.word_count(F.col("text")).alias("n_words"))
     return keep_where(counted, F.col("n_words").between(min_words, max_words))
 
 
-def normalize_books(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_norm`` for documents with a ``text`` column."""
-    return docs.select("doc_id", tx.normalize(F.col("text")).alias("text_norm"))
+def normalize_books(docs: DataFrame, keep=()) -> DataFrame:
+    """``doc_id, text_norm`` and the columns in ``keep`` for documents with a ``text`` column."""
+    return docs.select("doc_id", *keep, tx.normalize(F.col("text")).alias("text_norm"))

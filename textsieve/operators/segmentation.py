@@ -108,8 +108,8 @@ def with_reason(annotated: DataFrame) -> DataFrame:
     return annotated.withColumn("reason", reject_reason())
 
 
-def segment_sections(annotated: DataFrame) -> DataFrame:
-    """Three rows per segmentable book: (doc_id, label, text) for header 0, body 1, footer 2.
+def segment_sections(annotated: DataFrame, keep=()) -> DataFrame:
+    """Three rows per segmentable book: (doc_id, label, text) for header 0, body 1, footer 2, and the columns in ``keep``.
 
     Rejected books give an empty array, so no filter on the offsets is needed.
     """
@@ -119,9 +119,9 @@ def segment_sections(annotated: DataFrame) -> DataFrame:
         F.struct(F.lit(NOVEL).alias("label"), _body_col().alias("text")),
         F.struct(F.lit(FOOTER).alias("label"), sg.cut(t, F.col("footer_start")).alias("text")),
     )
-    picked = explode_rows(with_reason(annotated), ["doc_id"],
+    picked = explode_rows(with_reason(annotated), ["doc_id", *keep],
                           F.explode_outer(F.when(F.col("reason").isNull(), parts)), ["s"])
-    return (picked.select("doc_id", F.col("s.label").alias("label"), F.col("s.text").alias("text")))
+    return (picked.select("doc_id", *keep, F.col("s.label").alias("label"), F.col("s.text").alias("text")))
 
 
 def segmentation_rejects(annotated: DataFrame, word_counts: DataFrame) -> DataFrame:

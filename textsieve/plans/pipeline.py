@@ -99,18 +99,18 @@ def current(files_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
     return cur
 
 
-def books(current_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
-    """Normalised texts (``doc_id, text_norm``) of the books in the length band."""
-    in_band = corpus_ops.books_in_band(current_df, p.min_words, p.max_words)
-    return corpus_ops.normalize_books(in_band)
+def books(current_df: DataFrame, p: ClassifierParams = DEFAULT, keep=()) -> DataFrame:
+    """Normalised texts (``doc_id, text_norm``) of the books in the length band, with the columns in ``keep``."""
+    in_band = corpus_ops.books_in_band(current_df, p.min_words, p.max_words, keep)
+    return corpus_ops.normalize_books(in_band, keep)
 
 
 def annotated(books_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
     return seg_ops.annotate_books(books_df, p.head_window, p.tail_window)
 
 
-def sections(annotated_df: DataFrame) -> DataFrame:
-    return seg_ops.segment_sections(annotated_df)
+def sections(annotated_df: DataFrame, keep=()) -> DataFrame:
+    return seg_ops.segment_sections(annotated_df, keep)
 
 
 def side(sections_df: DataFrame, which: str, p: ClassifierParams = DEFAULT) -> DataFrame:

@@ -20,6 +20,15 @@ CORPUS_FILES_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+BORDER_LABELS_SCHEMA = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("labeller", T.StringType()),
+    T.StructField("header_end", T.LongType()),
+    T.StructField("footer_start", T.LongType()),
+])
+
 LENGTH_EXPORTS_SCHEMA = T.StructType([
     T.StructField("export_id", T.LongType()),
     T.StructField("line_no", T.LongType()),
@@ -49,6 +58,7 @@ SECTION_CLASSES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "corpus_files": CORPUS_FILES_SCHEMA,
+    "border_labels": BORDER_LABELS_SCHEMA,
     "length_exports": LENGTH_EXPORTS_SCHEMA,
     "job_runs": JOB_RUNS_SCHEMA,
     "recorded_matrices": RECORDED_MATRICES_SCHEMA,
@@ -69,6 +79,10 @@ def corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_files")
 
 
+def border_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "border_labels")
+
+
 def length_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "length_exports")
 
