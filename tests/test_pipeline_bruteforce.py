@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from textsieve.operators import segmentation as seg_ops
-from textsieve.plans import classifier, sections
+from textsieve.plans import classifier, job, sections
+from textsieve.sources import tables as readers
+from textsieve.sources import text_files
 
 from . import bruteforce as bf
 
@@ -53,6 +55,52 @@ def test_sweep_matches(spark, tables):
                 assert got[(n, a, p)] == cells.get((a, p), 0), (n, a, p)
 
 
+def test_whole_job_matches(spark, tables, tmp_path):
+    """Cells, report and rejected books of one run; rejected and segmented books are all books in the band."""
+    data_dir, rows = tables
+    secs, out = bf.sections(rows), str(tmp_path / "report")
+    cells = job.run_section_classifier(spark, readers.corpus_files(spark, data_dir), ["*", out, "2", "10"])
+    want = bf.confusion(secs, bf.train(secs), 10)
+    assert {(r.actual, r.predicted): r.cnt for r in cells.collect()} == {(a, p): want.get((a, p), 0) for a in range(3) for p in range(3)}
+    assert [r.line for r in text_files.read_lines(spark, out).orderBy("line_no").collect()][2:] == [f"{a}: " + " ".join(str(want.get((a, p), 0)) for p in range(3)) for a in range(3)]
+    rejected = {r.doc_id for r in spark.read.parquet(f"{out}/{job.REJECTS}").where("reason is not null").collect()}
+    assert rejected.isdisjoint(secs) and rejected | set(secs) == {d for d, r in bf.current(rows).items() if 17_500 <= bf.word_count(r["text"]) <= 300_000}
+    with pytest.raises(FileExistsError):
+        job.run_section_classifier(spark, readers.corpus_files(spark, data_dir), ["*", out, "2", "10"])
+
+
+def test_cut_texts_match(spark, tables):
+    data_dir, rows = tables
+    secs, cuts = bf.sections(rows), {}
+    for d, r in bf.current(rows).items():
+        if 17_500 <= bf.word_count(r["text"]) <= 300_000:
+            cuts[d] = bf.segment(bf.normalize(r["text"]))
+    assert {r.doc_id: r.body for r in sections.extract_body(spark, data_dir).collect() if r.doc_id in secs} == {d: parts[1] for d, parts in secs.items()}
+    headers = {r.doc_id: (r.header, r.header_marker) for r in sections.extract_header(spark, data_dir).collect() if r.doc_id in secs}
+    assert headers == {d: (secs[d][0], cuts[d][1]) for d in secs}
+    assert {r.doc_id: r.footer for r in sections.extract_footer(spark, data_dir).collect() if r.doc_id in secs} == {d: parts[2] for d, parts in secs.items()}
+
+
+def test_block_term_counts_match(spark, tables):
+    data_dir, rows = tables
+    want = {}
+    for d, parts in bf.sections(rows).items():
+        for label, text in parts.items() if bf.is_test(d) else ():
+            toks = bf.tokens(text)
+            for at in range(len(toks) // 10 * 10):
+                key = (d, label, at // 10, toks[at])
+                want[key] = want.get(key, 0) + 1
+    assert {(r.doc_id, r.label, r.block_id, r.term): r.cnt for r in classifier.block_term_counts(spark, data_dir).collect()} == want
+
+
+@pytest.mark.parametrize("query", [sections.strip_header, sections.strip_footer, sections.test_sample, sections.train_complement, sections.segmentation_rejects])
+def test_narrow_answers_shuffle_no_text(spark, sf001, query):
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    nodes = query(spark, sf001)._jdf.queryExecution().explainString(formatted).split("\n\n")
+    exchanges = [node for node in nodes if "Exchange" in node.split("\n")[0]]
+    assert exchanges and not any("text" in node for node in exchanges)
+
+
 def test_smoothed_sweep_matches(spark, tables):
     data_dir, rows = tables
     secs = bf.sections(rows)

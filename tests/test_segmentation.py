@@ -37,8 +37,7 @@ def test_hand_worked_cuts(spark):
 
 def test_rejects(spark):
     ann = annotate(spark, [(c[0], c[1]) for c in REJECTS])
-    wc = spark.createDataFrame([(c[0], 1) for c in REJECTS], "doc_id string, n_words long")
-    got = {r.doc_id: r.reason for r in sg.segmentation_rejects(ann, wc).collect()}
+    got = {r.doc_id: r.reason for r in sg.only_rejects(sg.sections_and_rejects(ann)).collect()}
     assert got == {c[0]: c[2] for c in REJECTS}
     assert sg.segment_sections(ann).count() == 0
 

@@ -10,8 +10,10 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
@@ -103,27 +105,31 @@ def current_corpus(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> Da
     identical copies afterwards.  Neither key concentrates the catalogue's
     many versions in one partition, unlike a join on doc_id.
     """
-    return _with_content(files, prefix, F.col("text").alias("text"))
+    return current_facts(files, lambda texts: texts, prefix)
 
 
 def current_word_counts(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:
-    """(doc_id, n_words) of each current document, counted where files are read, so that no text is shuffled."""
-    return _with_content(files, prefix, tx.word_count(F.col("text")).alias("n_words")).select("doc_id", "n_words")
+    """(doc_id, n_words) of each current document."""
+    counted = current_facts(files, lambda texts: texts.withColumn("n_words", tx.word_count(F.col("text"))).drop("text"), prefix)
+    return counted.select("doc_id", "n_words")
+
 
+def current_facts(files: DataFrame, describe: Callable[[DataFrame], DataFrame], prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:
+    """The current version of each document with what ``describe`` finds out about its text.
 
-def _with_content(files: DataFrame, prefix: str, content: Column) -> DataFrame:
-    """The current version of each document with ``content``, a named column computed at the scan."""
+    ``describe`` gets the texts with a few key columns, which it passes on,
+    and may leave rows out.  It works where the files are read, so a text that
+    it replaces by some numbers is never shuffled.
+    """
     row_id = _physical_row_id(files)
-    name = files.select(content).columns[0]
     winners = current_versions(files, prefix, row_id)
-    if row_id:
-        texts = files.select(*row_id, content)
-        joined = texts.join(winners.hint("shuffle_hash"), on=["_file", "_row"], how="inner")
-        return joined.select("doc_id", "path", name, "modified_at", "arrived_at", "n_files")
-    keys = ["path", "modified_at", "arrived_at"]
-    texts = files.select(*keys, content)
-    joined = texts.join(winners.hint("shuffle_hash"), on=keys, how="inner")
-    return joined.dropDuplicates(["doc_id", *keys]).select("doc_id", "path", name, "modified_at", "arrived_at", "n_files")
+    keys = ["_file", "_row"] if row_id else ["path", "modified_at", "arrived_at"]
+    described = describe(files.select(*(row_id or keys), "text"))
+    facts = [name for name in described.columns if name not in keys]
+    joined = described.join(winners.hint("shuffle_hash"), on=keys, how="inner")
+    if not row_id:
+        joined = joined.dropDuplicates(["doc_id", *keys])
+    return joined.select("doc_id", "path", *facts, "modified_at", "arrived_at", "n_files")
 
 
 def doc_id_collisions(files: DataFrame, prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:

@@ -108,27 +108,33 @@ def with_reason(annotated: DataFrame) -> DataFrame:
     return annotated.withColumn("reason", reject_reason())
 
 
-def segment_sections(annotated: DataFrame, keep=()) -> DataFrame:
-    """Three rows per segmentable book: (doc_id, label, text) for header 0, body 1, footer 2, and the columns in ``keep``.
+def sections_and_rejects(annotated: DataFrame, keep=()) -> DataFrame:
+    """(doc_id, label, text, reason) and the columns in ``keep``, for every book.
 
-    Rejected books give an empty array, so no filter on the offsets is needed.
+    A segmentable book has three rows: header 0, body 1, footer 2.  A rejected
+    one has a single row with its reason instead of a label and a text.
     """
     t = F.col("text_norm")
-    parts = F.array(
-        F.struct(F.lit(HEADER).alias("label"), F.substring(t, 1, F.col("header_end")).alias("text")),
-        F.struct(F.lit(NOVEL).alias("label"), _body_col().alias("text")),
-        F.struct(F.lit(FOOTER).alias("label"), sg.cut(t, F.col("footer_start")).alias("text")),
-    )
-    picked = explode_rows(with_reason(annotated), ["doc_id", *keep],
-                          F.explode_outer(F.when(F.col("reason").isNull(), parts)), ["s"])
-    return (picked.select("doc_id", *keep, F.col("s.label").alias("label"), F.col("s.text").alias("text")))
+    none = F.lit(None).cast("string")
+    parts = [F.struct(F.lit(label).alias("label"), text.alias("text"), none.alias("reason")) for label, text in
+             ((HEADER, F.substring(t, 1, F.col("header_end"))), (NOVEL, _body_col()), (FOOTER, sg.cut(t, F.col("footer_start"))))]
+    reject = F.struct(F.lit(None).cast("int").alias("label"), none.alias("text"), F.col("reason").alias("reason"))
+    rows = F.when(F.col("reason").isNull(), F.array(*parts)).otherwise(F.array(reject))
+    return explode_rows(with_reason(annotated), ["doc_id", *keep], F.explode_outer(rows), ["s"]).select("doc_id", *keep, "s.*")
+
+
+def segment_sections(annotated: DataFrame, keep=()) -> DataFrame:
+    """The labelled sections (doc_id, label, text) of the segmentable books, with the columns in ``keep``."""
+    return only_sections(sections_and_rejects(annotated, keep))
+
+
+def only_sections(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("label").isNotNull()).drop("reason")
 
 
-def segmentation_rejects(annotated: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """Books the rules cannot cut, with the reason and their word count."""
-    reasons = with_reason(annotated).select("doc_id", "reason")
-    rejected = keep_where(reasons, F.col("reason").isNotNull())
-    return rejected.join(word_counts, "doc_id", "left").select("doc_id", "reason", "n_words")
+def only_rejects(rows: DataFrame) -> DataFrame:
+    """(doc_id, reason) of the books that the rules cannot cut."""
+    return rows.filter(F.col("label").isNull()).select("doc_id", "reason")
 
 
 def segmentation_profile(annotated: DataFrame) -> DataFrame:

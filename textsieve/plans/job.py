@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators import evaluate as ev
+from textsieve.operators import segmentation as seg_ops
 from textsieve.plans import pipeline as pl
 from textsieve.plans.classifier import DEFAULT_N, confusion_report_lines
-from textsieve.session import work_dir
-from textsieve.sources import tables
-from textsieve.sources import text_files
+from textsieve.session import stored, work_dir
+from textsieve.sources import fs, tables, text_files
 
 USAGE = "usage: <input glob> <output folder> <number of output files> <block length>"
+# Table of the books that could not be cut (doc_id, reason), in the output folder.
+REJECTS = "_rejected_books"
 _INT = re.compile(r"[+-]?[0-9]+")
 
 
@@ -67,23 +69,25 @@ def run_section_classifier(spark: SparkSession, files: DataFrame, args: list[str
 
     ``files`` is the archive as (path, text, modified_at, arrived_at) rows;
     only current versions whose path matches the input glob are used (unless
-    ``filter_by_glob`` is False because ``files`` was read with it).  The
-    cells are written once as a small table beside the report (in the run's
-    work folder), so writing the report and returning them does not run the
-    job twice and the returned cells do not depend on the job's lineage.
+    ``filter_by_glob`` is False because ``files`` was read with it).  Every
+    book is cut once, into a table in the run's work folder.  Books that could
+    not be cut are listed with the reason in ``REJECTS`` in the output folder;
+    readers of the report skip that table.  An output folder that exists is
+    refused before any work.
     """
     job = parse_job_arguments(args)
+    if fs.exists(spark, job.output_dir):
+        raise FileExistsError(f"the output folder exists: {job.output_dir}")
     p = params.with_(input_glob=job.input_glob if filter_by_glob else None)
-    secs = pl.corpus_sections(files, p)
+    books = stored(seg_ops.sections_and_rejects(pl.annotated(pl.books(pl.current(files, p), p), p)), "section_classifier_books")
+    secs = seg_ops.only_sections(books)
     model = pl.model(secs, p)
     preds = pl.predictions(secs, model, job.ngram_length, p)
     counted = ev.confusion_counts(preds).withColumn("n", F.lit(job.ngram_length))
-    cells = ev.zero_filled(counted, [job.ngram_length], p.classes)
-    cells_path = work_dir(spark, "section_classifier_cells")
-    cells.write.parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
+    cells = stored(ev.zero_filled(counted, [job.ngram_length], p.classes), "section_classifier_cells")
     lines = ev.confusion_report_lines(ev.confusion_matrix(cells, p.classes), job.ngram_length, p.classes)
     text_files.write_lines(lines, job.output_dir, job.num_output_files)
+    seg_ops.only_rejects(books).write.parquet(f"{job.output_dir}/{REJECTS}")
     return cells
 
 

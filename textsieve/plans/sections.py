@@ -13,6 +13,7 @@ from textsieve.operators import segmentation as seg_ops
 from textsieve.operators import split as split_ops
 from textsieve.operators import tokens as token_ops
 from textsieve.plans import pipeline as pl
+from textsieve.session import stored
 from textsieve.sources import tables
 
 
@@ -25,14 +26,30 @@ def labelled_sections(spark: SparkSession, data_dir: str, p: pl.ClassifierParams
     return pl.sections(annotated_books(spark, data_dir, p))
 
 
+def book_offsets(spark: SparkSession, data_dir: str, p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
+    """(doc_id, n_words, body_start, body_end, reason) of every book in the length band.
+
+    Offsets are found where the files are read; no text is shuffled for them.
+    """
+    def describe(texts: DataFrame) -> DataFrame:
+        keys = [name for name in texts.columns if name != "text"]
+        counted = texts.withColumn("n_words", tx.word_count(F.col("text")))
+        in_band = keep_where(counted, F.col("n_words").between(p.min_words, p.max_words))
+        books = in_band.select(*keys, "n_words", tx.normalize(F.col("text")).alias("text_norm"))
+        return seg_ops.with_reason(pl.annotated(books, p)).select(*keys, "n_words", "body_start", "body_end", "reason")
+
+    found = corpus_ops.current_facts(tables.corpus_files(spark, data_dir), describe, p.path_prefix)
+    return found.select("doc_id", "n_words", "body_start", "body_end", "reason")
+
+
 def strip_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each book's body starts, after the last marker in the head window."""
-    return seg_ops.strip_header(annotated_books(spark, data_dir))
+    return seg_ops.strip_header(book_offsets(spark, data_dir))
 
 
 def strip_footer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each book's body ends, before the first qualifying end marker."""
-    return seg_ops.strip_footer(annotated_books(spark, data_dir))
+    return seg_ops.strip_footer(book_offsets(spark, data_dir))
 
 
 def extract_body(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +68,17 @@ def extract_footer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header (0), novel (1) and footer (2) texts of every segmentable book."""
-    return labelled_sections(spark, data_dir)
+    """Header (0), novel (1) and footer (2) texts of every segmentable book.
+
+    The run keeps its result below the checkpoint folder: every book in the
+    length band, those that could not be cut with the reason.
+    """
+    return seg_ops.only_sections(stored(seg_ops.sections_and_rejects(annotated_books(spark, data_dir)), "segment_books"))
 
 
 def segmentation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books the rules cannot cut, with the reason."""
-    files = tables.corpus_files(spark, data_dir)
-    cur = pl.current(files)
-    counted = cur.select("doc_id", "text", tx.word_count(F.col("text")).alias("n_words"))
-    in_band = keep_where(counted, F.col("n_words").between(pl.DEFAULT.min_words, pl.DEFAULT.max_words))
-    annotated = pl.annotated(in_band.select("doc_id", "n_words", tx.normalize(F.col("text")).alias("text_norm")))
-    reasons = seg_ops.with_reason(annotated).select("doc_id", "reason", "n_words")
-    return keep_where(reasons, F.col("reason").isNotNull())
+    return book_offsets(spark, data_dir).where("reason is not null").select("doc_id", "reason", "n_words")
 
 
 def segmentation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +105,7 @@ def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segmented_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    annotated = annotated_books(spark, data_dir)
-    reasons = seg_ops.with_reason(annotated).select("doc_id", "reason")
-    return keep_where(reasons, F.col("reason").isNull(), ["doc_id"])
+    return book_offsets(spark, data_dir).where("reason is null").select("doc_id")
 
 
 def test_sample(spark: SparkSession, data_dir: str) -> DataFrame:
