@@ -15,7 +15,8 @@ from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.simple8b import pack, unpack
@@ -28,8 +29,9 @@ MARK = "TOKENS8\n"
 HEAD = 4
 #: Ids in a block, and bytes of text whose ids go into one file, about.
 BLOCK, FILE_BYTES = 1024, 32 << 20
-#: Code words that are decoded at once.
-AT_ONCE = 1 << 19
+#: Texts that are encoded at once, and code words that are decoded at once.
+TEXTS = 1000
+AT_ONCE = 1 << 18
 
 
 def records(doc_ids: list, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -47,20 +49,17 @@ def records(doc_ids: list, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return made
 
 
-def record_column(vocabulary: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> Column:
-    """Column of the record of each text; ``end_id`` follows the ids of every text, a null text has no others."""
-
-    @F.pandas_udf("binary")
-    def encode(doc_ids: pd.Series, texts: pd.Series) -> pd.Series:
-        found = []
-        for at in range(0, len(texts), 1000):
-            ids, sizes = encoder(vocabulary).encode([t or "" for t in texts[at:at + 1000]])
-            ids = np.insert(ids, np.cumsum(sizes), end_id)
-            known = [None if i is None else int(i) for i in doc_ids[at:at + 1000]]
-            found += records(known, ids, sizes + 1)
-        return pd.Series(found, dtype=object)
+def encoded_records(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """The record of each row of ``docs``, in their order; ``end_id`` follows the ids of every text, a null text has no others."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                ids, sizes = encoder(vocabulary).encode([text or "" for text in part["text"].to_pylist()])
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                yield pa.RecordBatch.from_arrays([pa.array(records(part["doc_id"].to_pylist(), ids, sizes + 1), pa.binary())], ["record"])
 
-    return encode(F.col(doc_id).cast("string"), F.col(text))
+    return docs.select("doc_id", "text").mapInArrow(encode, "record binary")
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0) -> None:
@@ -73,9 +72,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     in_order = docs.repartitionByRange(size // FILE_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
-    records = in_order.select(record_column(vocabulary, end_id).cast("string"))
     with shuffles_released(spark):
-        records.write.option("lineSep", MARK).text(f"{folder}/ids")
+        encoded_records(in_order, vocabulary, end_id).select(F.col("record").cast("string")).write.option("lineSep", MARK).text(f"{folder}/ids")
 
     def count(contents: pd.Series) -> pd.Series:
         return pd.Series([sum(size for _, size, _, _ in heads(content)) for content in contents], dtype="int64")

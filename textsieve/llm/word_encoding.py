@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words whose ids are kept; with more, the memory starts anew.
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 18
 #: New words that are encoded as one text.
 RUN = 2000
 #: A byte-level vocabulary never joins what stands on the two sides of this place: a word's end before white space.
