@@ -44,27 +44,42 @@ def rows_of(df):
 
 def test_upsert_equals_current(spark, files, tmp_path):
     root = tmp_root(tmp_path)
-    store = incremental.merge_daily_batches(spark, files, root)
-    assert rows_of(store.read("corpus")) == rows_of(corpus_ops.current_corpus(files))
-    assert len(store.committed()) == 4
+    incremental.merge_daily_batches(spark, files, root)
+    assert rows_of(incremental.current_table(spark, root)) == rows_of(corpus_ops.current_corpus(files))
+    batches = incremental.read_batches(spark, f"{root}/corpus", incremental.CORPUS_SCHEMA).select("batch").distinct()
+    assert sorted(r.batch for r in batches.collect()) == [f"2024-01-0{i}" for i in (1, 2, 3, 4)]
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, files, tmp_path):
     root = tmp_root(tmp_path)
-    store = incremental.merge_daily_batches(spark, files, root)
-    before = rows_of(store.read("corpus"))
+    incremental.merge_daily_batches(spark, files, root)
+    before = rows_of(incremental.current_table(spark, root))
     day = incremental.arrival_days(files)[1]
-    assert not incremental.merge_batch(store, day.isoformat(), incremental.batch_of(files, day))
-    assert rows_of(store.read("corpus")) == before
+    assert not incremental.merge_batch(spark, root, day.isoformat(), incremental.batch_of(files, day))
+    assert rows_of(incremental.current_table(spark, root)) == before
+
+
+def test_an_unfinished_batch_is_written_again(spark, files, tmp_path):
+    root = tmp_root(tmp_path)
+    incremental.merge_daily_batches(spark, files, root)
+    day = incremental.arrival_days(files)[0].isoformat()
+    # As a run that was stopped while it wrote leaves it: some file, and no mark of success.
+    (tmp_path / root / "corpus" / f"batch={day}" / "_SUCCESS").unlink()
+    incremental.merge_daily_batches(spark, files, root)
+    assert rows_of(incremental.current_table(spark, root)) == rows_of(corpus_ops.current_corpus(files))
+
+
+def test_no_batches(spark, tmp_path):
+    assert incremental.current_table(spark, tmp_root(tmp_path)).collect() == []
+    assert incremental.current_counts(spark, tmp_root(tmp_path)).collect() == []
 
 
 def test_batch_order_does_not_matter(spark, files, tmp_path):
     root = tmp_root(tmp_path)
-    store = incremental.BatchStore(spark, root)
     days = incremental.arrival_days(files)
     for day in [days[2], *days[:2], *days[3:]]:
-        assert incremental.merge_batch(store, day.isoformat(), incremental.batch_of(files, day))
-    assert rows_of(store.read("corpus")) == rows_of(corpus_ops.current_corpus(files))
+        assert incremental.merge_batch(spark, root, day.isoformat(), incremental.batch_of(files, day))
+    assert rows_of(incremental.current_table(spark, root)) == rows_of(corpus_ops.current_corpus(files))
 
 
 def book(words, header="produced by someone", footer="end of the project gutenberg ebook"):
@@ -80,9 +95,9 @@ def test_counts_follow_revisions(spark, tmp_path):
         rows.append((P + f"{i}.txt", text_v2, len(text_v2), ts(2), ts(2, 1)))
     files = spark.createDataFrame(rows, tables.CORPUS_FILES_SCHEMA)
     params = pl.DEFAULT.with_(min_words=100, max_words=1_000_000)
-    store = incremental.merge_daily_batches(spark, files, tmp_root(tmp_path),
-                                            derive=incremental.derive_counts(params), p=params)
-    got = sorted(tuple(r) for r in store.read("counts").collect())
+    root = tmp_root(tmp_path)
+    incremental.merge_daily_batches(spark, files, root, [incremental.train_counts(params)], params)
+    got = sorted(tuple(r) for r in incremental.current_counts(spark, root).collect())
     secs = pl.corpus_sections(files, params)
     want = sorted(tuple(r) for r in pl.model(secs, params).select("label", "term", "cnt").collect())
     assert got == want
@@ -101,10 +116,9 @@ def test_stream_ingest_survives_restart(spark, files, tmp_path):
     stage(spark, files, drop, days[:2])
     ingest_stream.run_ingest(spark, drop, root, cp)
     stage(spark, files, drop, days[2:])
-    store = ingest_stream.run_ingest(spark, drop, root, cp)
-    assert rows_of(store.read("corpus")) == rows_of(corpus_ops.current_corpus(files))
-    again = ingest_stream.run_ingest(spark, drop, root, cp)
-    assert rows_of(again.read("corpus")) == rows_of(corpus_ops.current_corpus(files))
+    for _ in range(2):
+        ingest_stream.run_ingest(spark, drop, root, cp)
+        assert rows_of(incremental.current_table(spark, root)) == rows_of(corpus_ops.current_corpus(files))
 
 
 def test_stream_arrival_profile(spark, files, tmp_path):
@@ -138,8 +152,8 @@ def test_stream_classify_matches_batch(spark, tmp_path):
     stage(spark, files, drop, days[:2])
     classify_stream.run_classify_stream(spark, drop, model, root, cp, 10, params)
     stage(spark, files, drop, days[2:])
-    store = classify_stream.run_classify_stream(spark, drop, model, root, cp, 10, params)
-    got = sorted(tuple(r) for r in classify_stream.final_predictions(store).collect())
+    classify_stream.run_classify_stream(spark, drop, model, root, cp, 10, params)
+    got = sorted(tuple(r) for r in classify_stream.current_predictions(spark, root).collect())
     secs = pl.corpus_sections(files, params)
     want = sorted(tuple(r) for r in pl.predictions(secs, model, 10, params).collect())
     assert got == want and len(got) > 0

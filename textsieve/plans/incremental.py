@@ -1,148 +1,100 @@
-"""Incremental upkeep of the current corpus and of the class term counts.
-
-Archive files arrive in daily batches.  Each batch is merged into a stored
-table; a document is replaced only by a version that wins the current-version
-order (greater modified_at, then greater arrived_at, then smaller path), and
-``n_files`` accumulates.  The term-count model follows the corpus: a replaced
-version's training counts are retracted and the new version's are added.
-
-Storage is copy-on-write: every merged batch writes a new version folder and
-then commits one small log entry naming it.  A batch already in the log is
-skipped, and a version without a log entry (a run stopped mid-batch) is never
-read, so re-running any batch changes nothing.  Only the rows of documents
-touched by the batch are joined and re-derived; the others are carried over
-by an anti-join on the batch's ids.
+"""Incremental upkeep of the current corpus and of what follows from it.
+
+Archive files arrive in batches: a day's files, or those of a stream's
+micro-batch.  Each batch is one partition of ordinary Parquet tables below a
+common root: ``corpus`` holds the batch's own current version of every
+document, other tables what was derived from those texts.  No partition is
+read or changed for a later batch.  Which version of a document counts, and so
+which counts or predictions do, is decided by an aggregate over the narrow
+columns of all batches, whatever the order they came in.
+
+A partition that is complete is never written again, so a batch that arrives
+twice changes nothing; one that a stopped run left unfinished is replaced.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
 from textsieve.operators import corpus as corpus_ops
-from textsieve.operators import model as model_ops
+from textsieve.operators import tokens as token_ops
 from textsieve.plans import pipeline as pl
 from textsieve.session import work_dir
 from textsieve.sources import fs, tables
 
 CORPUS_COLUMNS = ["doc_id", "path", "text", "modified_at", "arrived_at", "n_files"]
-COUNT_COLUMNS = ["label", "term", "cnt"]
-
-
-def _beats(new_prefix: str, old_prefix: str) -> F.Column:
-    """True when the new version wins the current-version order over the old one."""
-    nm, om = F.col(new_prefix + "modified_at"), F.col(old_prefix + "modified_at")
-    na, oa = F.col(new_prefix + "arrived_at"), F.col(old_prefix + "arrived_at")
-    np_, op = F.col(new_prefix + "path"), F.col(old_prefix + "path")
-    return (nm > om) | ((nm == om) & (na > oa)) | ((nm == om) & (na == oa) & (np_ < op))
-
-
-def merge_corpus_batch(stored: DataFrame | None, batch_files: DataFrame,
-                       prefix: str = tx.DEFAULT_PATH_PREFIX) -> DataFrame:
-    """Merge one batch of file rows into the stored current corpus.
-
-    Returns the new table with two extra columns: ``replaced`` (the batch
-    brought a new current version of the document) and ``old_text`` (the text
-    it replaced, null for a new document or when nothing was replaced).
-    """
-    cand = corpus_ops.current_corpus(batch_files, prefix)
-    if stored is None:
-        return cand.select(*CORPUS_COLUMNS, F.lit(True).alias("replaced"),
-                           F.lit(None).cast("string").alias("old_text"))
-    ids = cand.select("doc_id")
-    untouched = stored.join(ids, "doc_id", "left_anti").select(
-        *CORPUS_COLUMNS, F.lit(False).alias("replaced"), F.lit(None).cast("string").alias("old_text"))
-    touched = stored.join(ids, "doc_id", "left_semi").select(
-        "doc_id", *[F.col(c).alias("s_" + c) for c in CORPUS_COLUMNS if c != "doc_id"])
-    joined = cand.join(touched, "doc_id", "left")
-    wins = F.col("s_path").isNull() | _beats("", "s_")
-
-    def pick(c):
-        return F.when(wins, F.col(c)).otherwise(F.col("s_" + c)).alias(c)
-
-    merged = joined.select(
-        "doc_id", pick("path"), pick("text"), pick("modified_at"), pick("arrived_at"),
-        (F.col("n_files") + F.coalesce(F.col("s_n_files"), F.lit(0))).alias("n_files"),
-        wins.alias("replaced"),
-        F.when(wins, F.col("s_text")).alias("old_text"))
-    return untouched.unionByName(merged)
-
-
-def train_counts(texts: DataFrame, p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
-    """Class term counts contributed by documents (doc_id, text) as training books."""
-    secs = pl.sections(pl.annotated(pl.books(texts, p), p))
-    return model_ops.class_term_counts(pl.train_tokens(secs, p))
-
-
-def merge_counts(stored: DataFrame | None, merged_corpus: DataFrame,
-                 p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
-    """Apply a merged batch to the stored (label, term, cnt) table."""
-    replaced = merged_corpus.filter(F.col("replaced"))
-    added = train_counts(replaced.select("doc_id", "text"), p)
-    removed = train_counts(replaced.filter(F.col("old_text").isNotNull())
-                           .select("doc_id", F.col("old_text").alias("text")), p)
-    parts = [added, removed.select("label", "term", (-F.col("cnt")).alias("cnt"))]
-    if stored is not None:
-        parts.append(stored.select(*COUNT_COLUMNS))
-    delta = parts[0]
-    for part in parts[1:]:
-        delta = delta.unionByName(part)
-    summed = delta.groupBy("label", "term").agg(F.sum("cnt").alias("cnt"))
-    return summed.filter(F.col("cnt") != 0)
-
-
-class BatchStore:
-    """Versioned tables under ``root`` with a commit log of merged batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_dir = self.root + "/log"
-
-    def committed(self) -> dict[str, dict]:
-        """Merged batches and the version each one left (a short list, one entry per batch)."""
-        if not fs.exists(self.spark, self.log_dir):
-            return {}
-        rows = self.spark.read.option("recursiveFileLookup", True).text(self.log_dir).collect()
-        entries = [json.loads(r.value) for r in rows]
-        return {e["batch"]: e for e in entries}
-
-    def latest(self) -> dict | None:
-        entries = self.committed()
-        if not entries:
-            return None
-        return max(entries.values(), key=lambda e: e["seq"])
-
-    def new_version(self, batch: str) -> str:
-        return f"{self.root}/versions/{batch}-{uuid.uuid4().hex}"
-
-    def commit(self, batch: str, version: str) -> None:
-        """Add the batch to the log, as the latest whatever its name.
-
-        The entry is written elsewhere and then renamed, so a job that is
-        stopped meanwhile leaves no half-written entry in the log.
-        """
-        last = self.latest()
-        entry = json.dumps({"seq": last["seq"] + 1 if last else 0, "batch": batch, "version": version})
-        pending = f"{self.root}/pending/{uuid.uuid4().hex}"
-        self.spark.createDataFrame([(entry,)], "value string").coalesce(1).write.text(pending)
-        fs.move(self.spark, pending, f"{self.log_dir}/{batch}")
-
-    def read(self, name: str) -> DataFrame | None:
-        last = self.latest()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{last['version']}/{name}")
-
-
-def day_bounds(day: dt.date):
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    return start, start + dt.timedelta(days=1)
+CORPUS_SCHEMA = "doc_id string, path string, text string, modified_at timestamp, arrived_at timestamp, n_files bigint"
+COUNTS = "counts"
+COUNTS_SCHEMA = "doc_id string, label int, term string, cnt bigint"
+
+# Name and schema of a table that follows the corpus, and what makes its rows from new texts (doc_id, text).
+Derived = tuple[str, str, Callable[[DataFrame], DataFrame]]
+
+
+def write_batch(df: DataFrame, table: str, batch: str) -> bool:
+    """Write one partition of ``table`` unless it is complete already; True when it was written now."""
+    partition = f"{table}/batch={batch}"
+    if fs.exists(df.sparkSession, f"{partition}/_SUCCESS"):
+        return False
+    df.write.mode("overwrite").parquet(partition)
+    return True
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All partitions of ``table``, with their ``batch``; no rows when there is none yet."""
+    if not fs.exists(spark, table):
+        return spark.createDataFrame([], f"{schema}, batch string")
+    return spark.read.schema(f"{schema}, batch string").parquet(table)
+
+
+def merge_batch(spark: SparkSession, root: str, batch: str, files: DataFrame, derived: list[Derived] = (),
+                p: pl.ClassifierParams = pl.DEFAULT) -> bool:
+    """Add one batch of file rows to the tables below ``root``; False when it was merged before."""
+    new = write_batch(corpus_ops.current_corpus(files, p.path_prefix), f"{root}/corpus", batch)
+    for name, _, derive in derived:
+        texts = spark.read.schema(CORPUS_SCHEMA).parquet(f"{root}/corpus/batch={batch}").select("doc_id", "text")
+        new = write_batch(derive(texts), f"{root}/{name}", batch) or new
+    return new
+
+
+def current_batches(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the batch that brought its current version, and its number of files in all batches."""
+    rank = F.struct((-F.unix_micros("modified_at")).alias("m"), (-F.unix_micros("arrived_at")).alias("a"), "path", "batch")
+    versions = read_batches(spark, f"{root}/corpus", CORPUS_SCHEMA)
+    found = versions.groupBy("doc_id").agg(F.min(rank)["batch"].alias("batch"), F.sum("n_files").alias("n_files"))
+    return found.hint("shuffle_hash")
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current corpus after all merged batches."""
+    texts = read_batches(spark, f"{root}/corpus", CORPUS_SCHEMA).drop("n_files")
+    return texts.join(current_batches(spark, root), ["doc_id", "batch"]).select(*CORPUS_COLUMNS)
+
+
+def current_derived(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The rows of a derived table that belong to current versions; those of superseded ones are left out."""
+    rows = read_batches(spark, f"{root}/{name}", schema)
+    return rows.join(current_batches(spark, root).select("doc_id", "batch"), ["doc_id", "batch"]).drop("batch")
+
+
+def train_counts(p: pl.ClassifierParams = pl.DEFAULT) -> Derived:
+    """Term counts that each document contributes as a training book."""
+    def derive(texts: DataFrame) -> DataFrame:
+        secs = pl.sections(pl.annotated(pl.books(texts, p), p))
+        return token_ops.term_counts(pl.train_tokens(secs, p))
+
+    return COUNTS, COUNTS_SCHEMA, derive
+
+
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(label, term, cnt) over the training books' current versions."""
+    counts = current_derived(spark, root, COUNTS, COUNTS_SCHEMA)
+    return counts.groupBy("label", "term").agg(F.sum("cnt").alias("cnt"))
 
 
 def arrival_days(files: DataFrame) -> list[dt.date]:
@@ -153,61 +105,26 @@ def arrival_days(files: DataFrame) -> list[dt.date]:
 
 def batch_of(files: DataFrame, day: dt.date) -> DataFrame:
     """Rows that arrived on ``day`` (UTC); the range filter reaches the Parquet scan."""
-    lo, hi = day_bounds(day)
-    return files.filter((F.col("arrived_at") >= F.lit(lo)) & (F.col("arrived_at") < F.lit(hi)))
-
-
-def merge_batch(store: BatchStore, batch: str, batch_files: DataFrame,
-                derive=None, p: pl.ClassifierParams = pl.DEFAULT) -> bool:
-    """Merge one batch unless it was merged before; True when it was merged now.
-
-    ``derive(store, merged)`` may return further tables (name to DataFrame)
-    that follow the corpus, such as term counts or predictions; they are
-    written into the same version and committed with it.
-    """
-    if batch in store.committed():
-        return False
-    stored = store.read("corpus")
-    merged = merge_corpus_batch(stored.select(*CORPUS_COLUMNS) if stored is not None else None,
-                                batch_files, p.path_prefix)
-    version = store.new_version(batch)
-    # The version keeps the batch's flags (replaced, old_text) beside the
-    # corpus columns; readers select the corpus columns.
-    merged.write.parquet(f"{version}/corpus")
-    merged_back = store.spark.read.parquet(f"{version}/corpus")
-    for name, table in (derive(store, merged_back) if derive else {}).items():
-        table.write.parquet(f"{version}/{name}")
-    store.commit(batch, version)
-    return True
-
-
-def derive_counts(p: pl.ClassifierParams = pl.DEFAULT):
-    def derive(store: BatchStore, merged: DataFrame) -> dict:
-        return {"counts": merge_counts(store.read("counts"), merged, p)}
-    return derive
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return files.filter((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(start + dt.timedelta(days=1))))
 
 
-def merge_daily_batches(spark: SparkSession, files: DataFrame, root: str, derive=None,
-                        p: pl.ClassifierParams = pl.DEFAULT) -> BatchStore:
-    """Merge every UTC arrival day of ``files`` in day order into the store at ``root``."""
-    store = BatchStore(spark, root)
+def merge_daily_batches(spark: SparkSession, files: DataFrame, root: str, derived: list[Derived] = (),
+                        p: pl.ClassifierParams = pl.DEFAULT) -> None:
+    """Merge every UTC arrival day of ``files`` in day order into the tables below ``root``."""
     for day in arrival_days(files):
-        merge_batch(store, day.isoformat(), batch_of(files, day), derive, p)
-    return store
+        merge_batch(spark, root, day.isoformat(), batch_of(files, day), derived, p)
 
 
 def upsert_current_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-corpus table after merging every daily arrival batch."""
-    store = merge_daily_batches(spark, tables.corpus_files(spark, data_dir),
-                                work_dir(spark, "upsert_current_corpus"))
-    return store.read("corpus").select(*CORPUS_COLUMNS)
+    root = work_dir(spark, "upsert_current_corpus")
+    merge_daily_batches(spark, tables.corpus_files(spark, data_dir), root)
+    return current_table(spark, root)
 
 
 def merge_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class term counts kept current batch by batch, superseded versions retracted."""
-    store = merge_daily_batches(spark, tables.corpus_files(spark, data_dir),
-                                work_dir(spark, "merge_model_counts"), derive=derive_counts())
-    counts = store.read("counts")
-    if counts is None:
-        return spark.createDataFrame([], "label int, term string, cnt bigint")
-    return counts.select(*COUNT_COLUMNS)
+    """Class term counts kept current batch by batch, without those of superseded versions."""
+    root = work_dir(spark, "merge_model_counts")
+    merge_daily_batches(spark, tables.corpus_files(spark, data_dir), root, [train_counts()])
+    return current_counts(spark, root)

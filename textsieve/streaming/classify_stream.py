@@ -1,51 +1,40 @@
 """Classify test books' blocks as their files arrive, against a fixed model.
 
 The model is trained in batch before the stream starts and stays fixed.
-Each micro-batch merges its files into the current corpus; only documents
-whose current version changed are re-segmented and re-scored, and their
-earlier predictions are replaced.  Predictions are versioned and committed
-with the corpus, so restarts keep exactly one prediction per block.
+Each micro-batch's documents are segmented and scored once, beside their
+texts; when a newer version arrives later, the earlier predictions no longer
+belong to a current version and drop out of the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textsieve.operators import model as model_ops
 from textsieve.plans import incremental
 from textsieve.plans import pipeline as pl
 from textsieve.streaming.ingest_stream import run_ingest
 
-PREDICTION_COLUMNS = ["doc_id", "label", "block_id", "predicted"]
+PREDICTIONS = "predictions"
+PREDICTIONS_SCHEMA = "doc_id string, label int, block_id int, predicted int"
 
 
-def predictions_for(texts: DataFrame, model: DataFrame, n: int, p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
-    """Predictions of every test block of the given current versions (doc_id, text)."""
-    secs = pl.sections(pl.annotated(pl.books(texts, p), p))
-    return model_ops.classify_scores(pl.block_scores(secs, model, n, p), p.classes, p.tie_label)
+def block_predictions(model: DataFrame, n: int, p: pl.ClassifierParams = pl.DEFAULT) -> incremental.Derived:
+    """Predictions of every test block of new texts."""
+    def derive(texts: DataFrame) -> DataFrame:
+        secs = pl.sections(pl.annotated(pl.books(texts, p), p))
+        return model_ops.classify_scores(pl.block_scores(secs, model, n, p), p.classes, p.tie_label)
 
-
-def derive_predictions(model: DataFrame, n: int, p: pl.ClassifierParams = pl.DEFAULT):
-    def derive(store: incremental.BatchStore, merged: DataFrame) -> dict:
-        replaced = merged.filter(F.col("replaced")).select("doc_id", "text")
-        fresh = predictions_for(replaced, model, n, p)
-        old = store.read("predictions")
-        if old is None:
-            return {"predictions": fresh}
-        kept = old.join(replaced.select("doc_id"), "doc_id", "left_anti")
-        return {"predictions": kept.select(*PREDICTION_COLUMNS).unionByName(fresh)}
-    return derive
+    return PREDICTIONS, PREDICTIONS_SCHEMA, derive
 
 
 def run_classify_stream(spark: SparkSession, drop_folder: str, model: DataFrame, root: str, checkpoint: str,
-                        n: int = 10, p: pl.ClassifierParams = pl.DEFAULT) -> incremental.BatchStore:
+                        n: int = 10, p: pl.ClassifierParams = pl.DEFAULT) -> None:
     """Process every file now in the drop folder, then stop; call again to resume."""
-    return run_ingest(spark, drop_folder, root, checkpoint, derive_predictions(model, n, p), p)
+    run_ingest(spark, drop_folder, root, checkpoint, [block_predictions(model, n, p)], p)
 
 
-def final_predictions(store: incremental.BatchStore) -> DataFrame:
-    preds = store.read("predictions")
-    if preds is None:
-        return store.spark.createDataFrame([], "doc_id string, label int, block_id int, predicted int")
-    return preds.select(*PREDICTION_COLUMNS)
+def current_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """One prediction for every block of the current versions."""
+    rows = incremental.current_derived(spark, root, PREDICTIONS, PREDICTIONS_SCHEMA)
+    return rows.select("doc_id", "label", "block_id", "predicted")

@@ -1,11 +1,10 @@
 """Stream archive files from a drop folder into the current-corpus table.
 
 The file source reads Parquet drops with a fixed schema in arrival order;
-each micro-batch is merged with the same copy-on-write upsert as the daily
-batch job, keyed by the micro-batch id.  Spark's checkpoint records which
-files each micro-batch holds, and the store's commit log records which
-micro-batches were merged, so a stop at any point and a restart neither
-lose nor double-count a file.
+each micro-batch becomes one partition of the tables that the daily batch job
+keeps, named by its id.  Spark's checkpoint records which files each
+micro-batch holds, and a micro-batch that runs again after a stop fills the
+same partition, so a restart neither loses nor double-counts a file.
 """
 
 from __future__ import annotations
@@ -28,14 +27,11 @@ def batch_key(epoch_id: int) -> str:
     return f"{epoch_id:012d}"
 
 
-def run_ingest(spark: SparkSession, drop_folder: str, root: str, checkpoint: str,
-               derive=None, p: pl.ClassifierParams = pl.DEFAULT,
-               max_files_per_trigger: int = 1) -> incremental.BatchStore:
+def run_ingest(spark: SparkSession, drop_folder: str, root: str, checkpoint: str, derived: list[incremental.Derived] = (),
+               p: pl.ClassifierParams = pl.DEFAULT, max_files_per_trigger: int = 1) -> None:
     """Merge every file now in the drop folder, then stop; call again to resume."""
-    store = incremental.BatchStore(spark, root)
-
     def merge(batch_df: DataFrame, epoch_id: int) -> None:
-        incremental.merge_batch(store, batch_key(epoch_id), batch_df, derive, p)
+        incremental.merge_batch(spark, root, batch_key(epoch_id), batch_df, derived, p)
 
     query = (read_drops(spark, drop_folder, max_files_per_trigger).writeStream
              .foreachBatch(merge)
@@ -43,4 +39,3 @@ def run_ingest(spark: SparkSession, drop_folder: str, root: str, checkpoint: str
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return store
