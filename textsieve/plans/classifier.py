@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
 from textsieve.functions.rows import keep_where
+from textsieve.operators import calibrate as cal
 from textsieve.operators import evaluate as ev
 from textsieve.operators import model as model_ops
 from textsieve.operators import segmentation as seg_ops
 from textsieve.operators import tokens as token_ops
 from textsieve.plans import pipeline as pl
 from textsieve.plans.sections import annotated_books, labelled_sections
+from textsieve.session import stored
 from textsieve.sources import tables
 
 DEFAULT_N = 10
@@ -132,6 +134,17 @@ def metrics_summary(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> D
     return ev.metrics_summary(_cells(spark, data_dir, n), tables.section_classes(spark, data_dir))
 
 
+def posterior_calibration(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """How much closer calibrated posteriors come to the truth, on books that calibration did not see.
+
+    The fitted probabilities are kept as a table below the checkpoint folder.
+    """
+    scores = stored(_scores(spark, data_dir, n), "block-scores")
+    fitting = tx.is_test_book(F.col("doc_id"), 0.5, 124)
+    counts = stored(cal.confidence_counts(model_ops.block_posterior(scores), model_ops.classify_scores(scores), fitting), "confidence-counts")
+    return cal.calibration_errors(counts, stored(cal.fit_calibration(counts), "calibrated-probabilities"))
+
+
 def per_book_accuracy(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Blocks and correct blocks of every test section."""
     preds = model_ops.classify_scores(_scores(spark, data_dir, n))
