@@ -28,9 +28,9 @@ from textsieve.session import shuffles_released, work_dir
 MARK = "TOKENS8\n"
 HEAD = 4
 #: Ids in a block, and bytes of text whose ids go into one file, about.
-BLOCK, FILE_BYTES = 1024, 32 << 20
+BLOCK, FILE_BYTES = 1024, 16 << 20
 #: Texts that are encoded at once, and code words that are decoded at once.
-TEXTS = 1000
+TEXTS = 250
 AT_ONCE = 1 << 18
 
 

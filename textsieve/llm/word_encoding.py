@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -60,8 +60,9 @@ class WordEncoder:
         self.numbers, self.ids = Numbers(), np.empty(0, dtype=np.uint32)
         self.firsts = self.lengths = np.empty(0, dtype=np.int64)
 
-    def encode_whole(self, texts: list[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; the library's own record of a text is large, so there is one at a time."""
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32) for text in texts]
 
     def learn(self, words: list) -> None:
         """Keep the ids of new words; those that follow a space are encoded many at once.
@@ -71,7 +72,7 @@ class WordEncoder:
         alone = np.array([isinstance(word, tuple) for word in words])
         spaced = [" " + word for word in words if not isinstance(word, tuple)]
         runs = self.encode_whole(["".join(spaced[i:i + RUN]) for i in range(0, len(spaced), RUN)])
-        ids = np.fromiter(chain.from_iterable(runs), dtype=np.uint32)
+        ids = np.concatenate([np.empty(0, dtype=np.uint32), *runs])
         reached = np.cumsum(self.widths[ids])
         ends = np.searchsorted(reached, np.cumsum([len(word.encode()) for word in spaced])) + 1
         others = self.encode_whole([word[0] for word in words if isinstance(word, tuple)])
@@ -83,7 +84,7 @@ class WordEncoder:
         firsts[alone] += len(ids)
         self.firsts = np.concatenate([self.firsts, firsts + len(self.ids)])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(others), dtype=np.uint32)])
+        self.ids = np.concatenate([self.ids, ids, *others])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
