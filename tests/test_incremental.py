@@ -74,6 +74,25 @@ def test_no_batches(spark, tmp_path):
     assert incremental.current_counts(spark, tmp_root(tmp_path)).collect() == []
 
 
+def jobs_to_merge(spark, files, root, derived):
+    """How many Spark jobs it takes to merge all days of ``files``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "merge")
+    incremental.merge_daily_batches(spark, files, root, derived)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def one_file_a_day(spark, days):
+    rows = [(P + f"{i}.txt", "some book", 9, ts(i), ts(i, 1)) for i in range(1, days + 1)]
+    return spark.createDataFrame(rows, tables.CORPUS_FILES_SCHEMA)
+
+
+def test_waiting_days_are_merged_together(spark, tmp_path):
+    few, many = (jobs_to_merge(spark, one_file_a_day(spark, days), tmp_root(tmp_path), []) for days in (2, 20))
+    assert 0 < many < 2 * few
+
+
 def test_batch_order_does_not_matter(spark, files, tmp_path):
     root = tmp_root(tmp_path)
     days = incremental.arrival_days(files)

@@ -24,10 +24,10 @@ def section_token_arrays(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LEN
     return with_toks.withColumn("n_tokens", F.coalesce(F.size("toks"), F.lit(0)).cast("long"))
 
 
-def tokenize_sections(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LENGTH) -> DataFrame:
-    """One row per token: doc_id, label, pos, term."""
-    arrays = section_token_arrays(sections.select("doc_id", "label", "text"), min_length)
-    return explode_rows(arrays, ["doc_id", "label"], F.posexplode_outer("toks"), ["pos", "term"])
+def tokenize_sections(sections: DataFrame, min_length: int = tx.MIN_TOKEN_LENGTH, keys=("doc_id", "label")) -> DataFrame:
+    """One row per token: keys, pos, term."""
+    arrays = section_token_arrays(sections.select(*keys, "text"), min_length)
+    return explode_rows(arrays, list(keys), F.posexplode_outer("toks"), ["pos", "term"])
 
 
 def term_counts(tokens: DataFrame, keys=("doc_id", "label")) -> DataFrame:

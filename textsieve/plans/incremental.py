@@ -6,7 +6,8 @@ common root: ``corpus`` holds the batch's own current version of every
 document, other tables what was derived from those texts.  No partition is
 read or changed for a later batch.  Which version of a document counts, and so
 which counts or predictions do, is decided by an aggregate over the narrow
-columns of all batches, whatever the order they came in.
+columns of all batches, whatever the order they came in.  So all batches that
+wait are merged by the same few Spark jobs, however many days they cover.
 
 A partition that is complete is never written again, so a batch that arrives
 twice changes nothing; one that a stopped run left unfinished is replaced.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
@@ -32,34 +33,54 @@ CORPUS_SCHEMA = "doc_id string, path string, text string, modified_at timestamp,
 COUNTS = "counts"
 COUNTS_SCHEMA = "doc_id string, label int, term string, cnt bigint"
 
-# Name and schema of a table that follows the corpus, and what makes its rows from new texts (doc_id, text).
+# Name and schema of a table that follows the corpus, and what makes its rows, with their batch, from new texts (batch, doc_id, text).
 Derived = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
 
-def write_batch(df: DataFrame, table: str, batch: str) -> bool:
-    """Write one partition of ``table`` unless it is complete already; True when it was written now."""
-    partition = f"{table}/batch={batch}"
-    if fs.exists(df.sparkSession, f"{partition}/_SUCCESS"):
-        return False
-    df.write.mode("overwrite").parquet(partition)
-    return True
+def unmerged(spark: SparkSession, table: str, batches: list[str]) -> list[str]:
+    """Those of ``batches`` whose partition of ``table`` is missing or unfinished."""
+    return [batch for batch in batches if not fs.exists(spark, f"{table}/batch={batch}/_SUCCESS")]
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All partitions of ``table``, with their ``batch``; no rows when there is none yet."""
+def write_batches(df: DataFrame, table: str, batches: list[str]) -> None:
+    """Write the partitions ``batches`` of ``table`` in one job, then mark each as complete, also one without rows."""
+    # Rows of a batch come together first, so that each of many batches gets few files.
+    rows = df.hint("rebalance", "batch") if len(batches) > 1 else df
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table)
+    for batch in batches:
+        fs.create_empty(df.sparkSession, f"{table}/batch={batch}/_SUCCESS")
+
+
+def read_batches(spark: SparkSession, table: str, schema: str, batches: list[str] | None = None) -> DataFrame:
+    """The partitions of ``table``, all or those named, with their ``batch``; no rows when there is none yet."""
     if not fs.exists(spark, table):
         return spark.createDataFrame([], f"{schema}, batch string")
-    return spark.read.schema(f"{schema}, batch string").parquet(table)
+    paths = [table] if batches is None else [f"{table}/batch={batch}" for batch in batches]
+    return spark.read.schema(f"{schema}, batch string").option("basePath", table).parquet(*paths)
+
+
+def merge_batches(spark: SparkSession, root: str, batches: list[str], files: DataFrame, batch: Column, derived: list[Derived] = (),
+                  p: pl.ClassifierParams = pl.DEFAULT) -> bool:
+    """Add batches of file rows to the tables below ``root``; False when all were merged before.
+
+    ``batch`` says which of ``batches`` a row of ``files`` belongs to.
+    """
+    new = unmerged(spark, f"{root}/corpus", batches)
+    if new:
+        write_batches(corpus_ops.current_corpus(files.filter(batch.isin(new)), p.path_prefix, [batch]), f"{root}/corpus", new)
+    for name, _, derive in derived:
+        missing = unmerged(spark, f"{root}/{name}", batches)
+        if missing:
+            texts = read_batches(spark, f"{root}/corpus", CORPUS_SCHEMA, missing).select("batch", "doc_id", "text")
+            write_batches(derive(texts), f"{root}/{name}", missing)
+        new = new or missing
+    return bool(new)
 
 
 def merge_batch(spark: SparkSession, root: str, batch: str, files: DataFrame, derived: list[Derived] = (),
                 p: pl.ClassifierParams = pl.DEFAULT) -> bool:
     """Add one batch of file rows to the tables below ``root``; False when it was merged before."""
-    new = write_batch(corpus_ops.current_corpus(files, p.path_prefix), f"{root}/corpus", batch)
-    for name, _, derive in derived:
-        texts = spark.read.schema(CORPUS_SCHEMA).parquet(f"{root}/corpus/batch={batch}").select("doc_id", "text")
-        new = write_batch(derive(texts), f"{root}/{name}", batch) or new
-    return new
+    return merge_batches(spark, root, [batch], files, F.lit(batch), derived, p)
 
 
 def current_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +106,9 @@ def current_derived(spark: SparkSession, root: str, name: str, schema: str) -> D
 def train_counts(p: pl.ClassifierParams = pl.DEFAULT) -> Derived:
     """Term counts that each document contributes as a training book."""
     def derive(texts: DataFrame) -> DataFrame:
-        secs = pl.sections(pl.annotated(pl.books(texts, p), p))
-        return token_ops.term_counts(pl.train_tokens(secs, p))
+        keys = ("batch", "doc_id", "label")
+        secs = pl.sections(pl.annotated(pl.books(texts, p, ["batch"]), p), ["batch"])
+        return token_ops.term_counts(pl.train_tokens(secs, p, keys), keys)
 
     return COUNTS, COUNTS_SCHEMA, derive
 
@@ -103,17 +125,17 @@ def arrival_days(files: DataFrame) -> list[dt.date]:
     return sorted(r.d for r in rows)
 
 
-def batch_of(files: DataFrame, day: dt.date) -> DataFrame:
-    """Rows that arrived on ``day`` (UTC); the range filter reaches the Parquet scan."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    return files.filter((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(start + dt.timedelta(days=1))))
+def batch_of(files: DataFrame, day: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Rows that arrived on ``day``, or from it to ``last`` (UTC); the range filter reaches the Parquet scan."""
+    start, end = (dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) for d in (day, last or day))
+    return files.filter((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end + dt.timedelta(days=1))))
 
 
 def merge_daily_batches(spark: SparkSession, files: DataFrame, root: str, derived: list[Derived] = (),
                         p: pl.ClassifierParams = pl.DEFAULT) -> None:
-    """Merge every UTC arrival day of ``files`` in day order into the tables below ``root``."""
-    for day in arrival_days(files):
-        merge_batch(spark, root, day.isoformat(), batch_of(files, day), derived, p)
+    """Merge every UTC arrival day of ``files``, each a batch of its own, into the tables below ``root``."""
+    days = [day.isoformat() for day in arrival_days(files)]
+    merge_batches(spark, root, days, files, tx.utc_date(F.col("arrived_at")).cast("string"), derived, p)
 
 
 def upsert_current_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

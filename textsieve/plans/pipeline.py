@@ -133,8 +133,8 @@ def remap_labels(sections_df: DataFrame, mapping: dict | None) -> DataFrame:
     return sections_df.withColumn("label", expr.otherwise(F.col("label")).cast("int"))
 
 
-def train_tokens(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
-    return token_ops.tokenize_sections(side(sections_df, "train", p), p.min_token_length)
+def train_tokens(sections_df: DataFrame, p: ClassifierParams = DEFAULT, keys=("doc_id", "label")) -> DataFrame:
+    return token_ops.tokenize_sections(side(sections_df, "train", p), p.min_token_length, keys)
 
 
 def train_counts(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
@@ -153,15 +153,15 @@ def model(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
     return model_ops.train_model(counts, totals)
 
 
-def test_arrays(sections_df: DataFrame, p: ClassifierParams = DEFAULT) -> DataFrame:
-    return token_ops.section_token_arrays(side(sections_df, "test", p).select("doc_id", "label", "text"),
+def test_arrays(sections_df: DataFrame, p: ClassifierParams = DEFAULT, keys=("doc_id", "label")) -> DataFrame:
+    return token_ops.section_token_arrays(side(sections_df, "test", p).select(*keys, "text"),
                                           p.min_token_length)
 
 
 def block_scores(sections_df: DataFrame, model_df: DataFrame, n: int,
-                 p: ClassifierParams = DEFAULT) -> DataFrame:
+                 p: ClassifierParams = DEFAULT, keys=("doc_id", "label")) -> DataFrame:
     """Log-likelihood of every disjoint n-token block of every test section."""
-    return model_ops.score_blocks(test_arrays(sections_df, p), model_df, n, p.classes, p.unseen_prob)
+    return model_ops.score_blocks(test_arrays(sections_df, p, keys), model_df, n, p.classes, p.unseen_prob, keys)
 
 
 def predictions(sections_df: DataFrame, model_df: DataFrame, n: int,

@@ -22,8 +22,9 @@ PREDICTIONS_SCHEMA = "doc_id string, label int, block_id int, predicted int"
 def block_predictions(model: DataFrame, n: int, p: pl.ClassifierParams = pl.DEFAULT) -> incremental.Derived:
     """Predictions of every test block of new texts."""
     def derive(texts: DataFrame) -> DataFrame:
-        secs = pl.sections(pl.annotated(pl.books(texts, p), p))
-        return model_ops.classify_scores(pl.block_scores(secs, model, n, p), p.classes, p.tie_label)
+        keys = ("batch", "doc_id", "label")
+        secs = pl.sections(pl.annotated(pl.books(texts, p, ["batch"]), p), ["batch"])
+        return model_ops.classify_scores(pl.block_scores(secs, model, n, p, keys), p.classes, p.tie_label, (*keys, "block_id"))
 
     return PREDICTIONS, PREDICTIONS_SCHEMA, derive
 
