@@ -123,6 +123,12 @@ def test_counts_follow_revisions(spark, tmp_path):
     assert all(r[2] != 0 for r in got)
 
 
+def test_counts_of_waiting_days_are_merged_together(spark, tmp_path):
+    derived = [incremental.train_counts()]
+    few, many = (jobs_to_merge(spark, one_file_a_day(spark, days), tmp_root(tmp_path), derived) for days in (2, 20))
+    assert 0 < many < 2 * few
+
+
 def stage(spark, files, drop, days):
     for day in days:
         incremental.batch_of(files, day).coalesce(1).write.mode("append").parquet(drop)
