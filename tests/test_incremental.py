@@ -7,7 +7,7 @@ import pytest
 
 from textsieve.operators import corpus as corpus_ops
 from textsieve.plans import incremental, pipeline as pl
-from textsieve.sources import tables
+from textsieve.sources import fs, tables
 from textsieve.streaming import arrivals, classify_stream, ingest_stream
 
 
@@ -146,6 +146,14 @@ def test_stream_ingest_survives_restart(spark, files, tmp_path):
         assert rows_of(incremental.current_table(spark, root)) == rows_of(corpus_ops.current_corpus(files))
 
 
+def test_stream_ingests_waiting_files_together(spark, files, tmp_path):
+    base = tmp_root(tmp_path)
+    stage(spark, files, base + "/drop", incremental.arrival_days(files))
+    ingest_stream.run_ingest(spark, base + "/drop", base + "/table", base + "/cp")
+    assert fs.list_names(spark, base + "/table/corpus") == ["batch=000000000000"]
+    assert rows_of(incremental.current_table(spark, base + "/table")) == rows_of(corpus_ops.current_corpus(files))
+
+
 def test_stream_arrival_profile(spark, files, tmp_path):
     base = tmp_root(tmp_path)
     drop, cp, out = base + "/drop", base + "/cp", base + "/out"

@@ -16,11 +16,14 @@ from textsieve.plans import pipeline as pl
 from textsieve.sources.tables import CORPUS_FILES_SCHEMA
 
 
-def read_drops(spark: SparkSession, drop_folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The drop folder as a stream of raw file rows."""
-    return (spark.readStream.schema(CORPUS_FILES_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(drop_folder))
+def read_drops(spark: SparkSession, drop_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The drop folder as a stream of raw file rows.
+
+    A micro-batch takes all files that have landed since the last one, so its
+    fixed costs don't come again for every file, unless a limit is given.
+    """
+    limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+    return spark.readStream.schema(CORPUS_FILES_SCHEMA).options(**limit).parquet(drop_folder)
 
 
 def batch_key(epoch_id: int) -> str:
@@ -28,7 +31,7 @@ def batch_key(epoch_id: int) -> str:
 
 
 def run_ingest(spark: SparkSession, drop_folder: str, root: str, checkpoint: str, derived: list[incremental.Derived] = (),
-               p: pl.ClassifierParams = pl.DEFAULT, max_files_per_trigger: int = 1) -> None:
+               p: pl.ClassifierParams = pl.DEFAULT, max_files_per_trigger: int | None = None) -> None:
     """Merge every file now in the drop folder, then stop; call again to resume."""
     def merge(batch_df: DataFrame, epoch_id: int) -> None:
         incremental.merge_batch(spark, root, batch_key(epoch_id), batch_df, derived, p)
