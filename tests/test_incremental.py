@@ -162,6 +162,8 @@ def test_stream_arrival_profile(spark, files, tmp_path):
     arrivals.run_arrival_profile(spark, drop, out, cp)
     stage(spark, files, drop, days[1:])
     arrivals.run_arrival_profile(spark, drop, out, cp)
+    # One snapshot for each run, although the second one found several files.
+    assert len(fs.list_names(spark, out)) == 2
     got = sorted(tuple(r) for r in arrivals.latest_profile(spark, out).collect())
     want = sorted(tuple(r) for r in arrivals.arrival_profile(files).collect())
     assert got == want

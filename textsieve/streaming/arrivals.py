@@ -32,7 +32,7 @@ def arrival_profile(files: DataFrame, lo: int = corpus_ops.CLASSIFY_MIN_WORDS,
 
 
 def run_arrival_profile(spark: SparkSession, drop_folder: str, out_root: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Process every file now in the drop folder, then stop; call again to resume."""
     def snapshot(batch_df: DataFrame, epoch_id: int) -> None:
         batch_df.write.mode("overwrite").parquet(f"{out_root}/{batch_key(epoch_id)}")
