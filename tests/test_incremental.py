@@ -192,3 +192,5 @@ def test_stream_classify_matches_batch(spark, tmp_path):
     secs = pl.corpus_sections(files, params)
     want = sorted(tuple(r) for r in pl.predictions(secs, model, 10, params).collect())
     assert got == want and len(got) > 0
+    # Each run scored all files that it found together.
+    assert [name for name in fs.list_names(spark, root + "/predictions") if name.startswith("batch=")] == [f"batch={i:012d}" for i in range(2)]
