@@ -80,3 +80,21 @@ def test_smoothed_scores(spark):
     assert got["title"] == pytest.approx([math.log(2 / 10), math.log(2 / 10), math.log(1 / 10)])
     assert got["terms"] == pytest.approx([math.log(1 / 10), math.log(1 / 10), math.log(4 / 10)])
     assert spark.range(1).select(*unseen).first()[:] == pytest.approx([math.log(1 / 10)] * 3)
+
+
+def test_probability_of_each_term_in_its_blocks(spark, model):
+    texts = {"b0": "whale title whale whale zebra title ocean", "b1": "title title title title", "b2": "whale", "b3": ""}
+    secs = spark.createDataFrame([(doc, 1, text) for doc, text in texts.items()], "doc_id string, label int, text string")
+    found = m.term_probability(tk.section_token_arrays(secs), model, 3)
+    probs = {(r.label, r.term): r.prob for r in model.collect()}
+    want = {}
+    for doc, text in texts.items():
+        words = text.split()
+        for i in range(len(words) // 3):
+            block = words[3 * i:3 * i + 3]
+            want |= {(doc, 1, i, term, cls): (block.count(term), probs.get((cls, term), 1e-8)) for term in block for cls in range(3)}
+    rows = found.collect()
+    assert {tuple(r[:5]): tuple(r[5:]) for r in rows} == want and len(rows) == len(want)
+    # Counting within rows keeps tasks small: no aggregate groups by block.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "block_id" in line]

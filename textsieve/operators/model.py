@@ -114,11 +114,10 @@ def score_blocks(arrays: DataFrame, model: DataFrame, n: int, classes=CLASS_LABE
 def term_probability(arrays: DataFrame, model: DataFrame, n: int, classes=CLASS_LABELS,
                      unseen_prob: float = UNSEEN_PROB, keys=("doc_id", "label")) -> DataFrame:
     """Count of every term of every block, and its probability under each class, ``unseen_prob`` when unseen."""
-    by_term = model_by_term(model, classes, value="prob")
-    tokens = in_blocks(score_tokens(arrays, by_term, [F.lit(unseen_prob)] * len(classes), classes, keys), F.lit(n))
-    counted = tokens.groupBy(*keys, "block_id", "term").agg(F.count(F.lit(1)).alias("cnt"), *[F.first(f"lp_{c}").alias(f"lp_{c}") for c in classes])
-    per_cls = F.explode(F.array(*[F.struct(F.lit(c).alias("cls"), F.col(f"lp_{c}").alias("prob")) for c in classes]))
-    return counted.select(*keys, "block_id", "term", "cnt", per_cls.alias("p")).select(*keys, "block_id", "term", "p.cls", "cnt", "p.prob")
+    found = token_ops.term_positions(arrays, keys).join(model_by_term(model, classes, value="prob"), "term", "left")
+    probs = F.array(*[F.struct(F.lit(c).alias("cls"), F.coalesce(F.col(f"lp_{c}"), F.lit(unseen_prob)).alias("prob")) for c in classes])
+    counted = token_ops.counts_by_block(found.select(*keys, "n_tokens", "term", "positions", probs.alias("probs")), n, [*keys, "term", "probs"])
+    return counted.select(*keys, "block_id", "term", "cnt", F.explode("probs").alias("p")).select(*keys, "block_id", "term", "p.cls", "cnt", "p.prob")
 
 
 def decide(classes=CLASS_LABELS, tie_label: int | None = None, tolerance: float = TIE_TOLERANCE) -> F.Column:

@@ -75,6 +75,24 @@ def term_positions(arrays: DataFrame, keys=("doc_id", "label")) -> DataFrame:
     return exploded.groupBy(*keys, "n_tokens", "term").agg(F.collect_list("pos").alias("positions"))
 
 
+def counts_by_block(positions: DataFrame, n: int, keep: list[str]) -> DataFrame:
+    """How often a term stands in each complete block of ``n``: ``keep``, block_id, cnt.
+
+    ``positions`` is as from :func:`term_positions`.  A row has all places of
+    its term, so its sorted block numbers are counted run by run within the
+    row, and no task holds a table of blocks.
+    """
+    complete = F.filter("positions", lambda pos: pos < F.col("n_tokens") - F.col("n_tokens") % F.lit(n))
+    placed = positions.select(*keep, F.sort_array(F.transform(complete, lambda pos: (pos / F.lit(n)).cast("int"))).alias("blocks"))
+    # The places where a run starts, and the end of the last one.
+    blocks, last = F.col("blocks"), F.size("blocks")
+    starts = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (i == last) | (F.get(blocks, i) != F.get(blocks, i - 1)))
+    runs = placed.select(*keep, "blocks", starts.alias("starts"))
+    counts = F.transform(F.slice("starts", F.lit(1), F.size("starts") - 1), lambda start, k: F.struct(
+        F.get(blocks, start).alias("block_id"), (F.get(F.col("starts"), k + 1) - start).cast("long").alias("cnt")))
+    return explode_rows(runs, keep, F.inline_outer(counts), ["block_id", "cnt"])
+
+
 def block_term_counts(arrays: DataFrame, n: int = DEFAULT_BLOCK_LENGTH, keys=("doc_id", "label")) -> DataFrame:
     """Bag of words of every block: keys, block_id, term, cnt."""
     return term_counts(block_tokens(arrays, n, keys), keys=(*keys, "block_id"))
