@@ -98,3 +98,14 @@ def test_probability_of_each_term_in_its_blocks(spark, model):
     # Counting within rows keeps tasks small: no aggregate groups by block.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "block_id" in line]
+
+
+def parts_of_scored(spark, by_term, unseen):
+    """In how many partitions the scored tokens of a few short sections lie."""
+    secs = spark.createDataFrame([(f"b{i}", 1, "whale ocean title") for i in range(40)], "doc_id string, label int, text string")
+    return m.score_tokens(tk.section_token_arrays(secs), by_term, unseen).rdd.getNumPartitions()
+
+
+def test_scored_sections_stay_spread(spark, model):
+    want = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert want > 1 and parts_of_scored(spark, m.model_by_term(model), m.unseen_scores()) == want
