@@ -109,3 +109,10 @@ def parts_of_scored(spark, by_term, unseen):
 def test_scored_sections_stay_spread(spark, model):
     want = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert want > 1 and parts_of_scored(spark, m.model_by_term(model), m.unseen_scores()) == want
+
+
+def test_sections_scored_by_the_smoothed_model_stay_spread(spark):
+    secs = spark.createDataFrame(TRAIN, "doc_id string, label int, text string")
+    by_term, unseen = m.smoothed_by_term(m.class_term_counts(tk.tokenize_sections(secs)))
+    want = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert want > 1 and parts_of_scored(spark, by_term, unseen) == want
