@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from textsieve.operators import corpus as corpus_ops
 from textsieve.plans import incremental, pipeline as pl
@@ -93,6 +94,20 @@ def test_waiting_days_are_merged_together(spark, tmp_path):
     assert 0 < many < 2 * few
 
 
+def test_many_days_are_listed_by_few_tasks(spark, tmp_path):
+    root, context = tmp_root(tmp_path), spark.sparkContext
+    incremental.merge_daily_batches(spark, one_file_a_day(spark, 31), root)
+    extra = [dt.date(2024, 2, day).isoformat() for day in range(1, 9)]
+    incremental.merge_batches(spark, root, extra, one_file_a_day(spark, 8), F.date_format(F.col("arrived_at"), "'2024-02-'dd"))
+    context.setJobGroup(root, "list")
+    table = incremental.read_batches(spark, f"{root}/corpus", incremental.CORPUS_SCHEMA)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(root) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(stage.numTasks <= context.defaultParallelism for stage in stages)
+    assert table.count() == 39
+
+
 def test_batch_order_does_not_matter(spark, files, tmp_path):
     root = tmp_root(tmp_path)
     days = incremental.arrival_days(files)

@@ -25,7 +25,7 @@ from textsieve.functions import text as tx
 from textsieve.operators import corpus as corpus_ops
 from textsieve.operators import tokens as token_ops
 from textsieve.plans import pipeline as pl
-from textsieve.session import work_dir
+from textsieve.session import listed_by_cores, work_dir
 from textsieve.sources import fs, tables
 
 CORPUS_COLUMNS = ["doc_id", "path", "text", "modified_at", "arrived_at", "n_files"]
@@ -39,7 +39,8 @@ Derived = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
 def unmerged(spark: SparkSession, table: str, batches: list[str]) -> list[str]:
     """Those of ``batches`` whose partition of ``table`` is missing or unfinished."""
-    return [batch for batch in batches if not fs.exists(spark, f"{table}/batch={batch}/_SUCCESS")]
+    marks = {f"{table}/batch={batch}/_SUCCESS": batch for batch in batches}
+    return [marks[mark] for mark in fs.missing(spark, list(marks))]
 
 
 def write_batches(df: DataFrame, table: str, batches: list[str]) -> None:
@@ -47,8 +48,7 @@ def write_batches(df: DataFrame, table: str, batches: list[str]) -> None:
     # Rows of a batch come together first, so that each of many batches gets few files.
     rows = df.hint("rebalance", "batch") if len(batches) > 1 else df
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table)
-    for batch in batches:
-        fs.create_empty(df.sparkSession, f"{table}/batch={batch}/_SUCCESS")
+    fs.create_empty(df.sparkSession, [f"{table}/batch={batch}/_SUCCESS" for batch in batches])
 
 
 def read_batches(spark: SparkSession, table: str, schema: str, batches: list[str] | None = None) -> DataFrame:
@@ -56,7 +56,8 @@ def read_batches(spark: SparkSession, table: str, schema: str, batches: list[str
     if not fs.exists(spark, table):
         return spark.createDataFrame([], f"{schema}, batch string")
     paths = [table] if batches is None else [f"{table}/batch={batch}" for batch in batches]
-    return spark.read.schema(f"{schema}, batch string").option("basePath", table).parquet(*paths)
+    with listed_by_cores(spark):
+        return spark.read.schema(f"{schema}, batch string").option("basePath", table).parquet(*paths)
 
 
 def merge_batches(spark: SparkSession, root: str, batches: list[str], files: DataFrame, batch: Column, derived: list[Derived] = (),
