@@ -185,6 +185,14 @@ def test_stream_arrival_profile(spark, files, tmp_path):
     assert sum(r[1] for r in got) == len(ROWS)
 
 
+def test_only_test_books_are_read_for_predictions(spark, files):
+    """The split needs no text, so it comes before the words of a text are counted."""
+    texts = files.selectExpr("'1' as batch", "path as doc_id", "text")
+    scored = pl.test_arrays(pl.sections(pl.annotated(pl.books(texts, keep=["batch"])), ["batch"]))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("md5(") > plan.rindex("regexp_extract_all(")
+
+
 def test_stream_classify_matches_batch(spark, tmp_path):
     rows = []
     for i in range(10):

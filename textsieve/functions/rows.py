@@ -26,8 +26,12 @@ def explode_rows(df: DataFrame, keep: list, generator: Column, names: list[str])
     return out.filter(F.col(names[0]).isNotNull())
 
 
-def keep_where(df: DataFrame, cond: Column, columns: list[str] | None = None) -> DataFrame:
-    """Rows of ``df`` where ``cond`` is true, with ``columns`` (default all)."""
-    cols = columns or df.columns
+def keep_where(df: DataFrame, cond: Column, columns: list[str] | None = None, beside: list[str] = ()) -> DataFrame:
+    """Rows of ``df`` where ``cond`` is true, with ``columns`` (default all).
+
+    The columns ``beside`` come first and do not pass through the generator: a
+    later filter on them is applied before ``cond`` and what it needs are computed.
+    """
+    cols = [c for c in columns or df.columns if c not in beside]
     packed = F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))
-    return df.select(F.inline(packed))
+    return df.select(*beside, F.inline(packed))
