@@ -32,6 +32,12 @@ def test_best_cuts_of_short_books(spark):
     assert got == {d: best_pair(scores) for d, scores in books.items()}
 
 
+def test_best_cuts_sort_no_tokens_by_place(spark):
+    """A book's cuts come from one pass over its numbers, not from windows over all tokens."""
+    scored = spark.createDataFrame([], "doc_id string, pos int, lp_0 double, lp_1 double, lp_2 double")
+    assert "Window" not in cut_ops.best_cuts(scored)._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("text", ["", " ab ", "hello", " é hello, worlds  x again ", "wörld hello___ again9 tail é"])
 def test_offsets_of_cuts(spark, text):
     spans = [m.span() for m in re.finditer("[A-Za-z0-9_]{5,}", text)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
@@ -26,22 +28,31 @@ def best_cuts(scored: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     ``scored`` has the tokens of whole books, ``BOOK_START`` included, with
     ``lp_0``, ``lp_1`` and ``lp_2``.  Moving the first cut over a token changes
     the score by its header less its novel score, moving the second by its
-    novel less its footer score.  With running sums of both, the best pair
-    follows from the best first cut up to each place and the best second cut
-    from it on, in time that grows with the book's length.  Of equally good
-    pairs the first has the shortest header, then the longest novel.
+    novel less its footer score.  A task holds the numbers of one book at a time.
     """
-    book = Window.partitionBy("doc_id")
-    so_far, from_here = book.orderBy("pos"), book.orderBy(F.col("pos").desc())
-    sums = scored.select("doc_id", "pos", F.sum(F.col("lp_0") - F.col("lp_1")).over(so_far).alias("first"),
-                         F.sum(F.col("lp_1") - F.col("lp_2")).over(so_far).alias("second"))
-    runs = sums.select("*", F.max("first").over(so_far).alias("best_first"), F.max("second").over(from_here).alias("best_second"))
-    enough = F.max(F.col("best_first") + F.col("second")).over(book) - F.lit(tolerance)
-    rated = runs.withColumn("enough", enough)
-    opening = F.min(F.when(F.col("first") + F.col("best_second") >= F.col("enough"), F.struct("pos", "first"))).over(book)
-    placed = rated.withColumn("opening", opening)
-    closes = (F.col("pos") >= F.col("opening.pos")) & (F.col("opening.first") + F.col("second") >= F.col("enough"))
-    return placed.groupBy("doc_id").agg(F.min("opening.pos").alias("header_tokens"), F.max(F.when(closes, F.col("pos"))).alias("body_tokens"))
+    moves = scored.select("doc_id", "pos", (F.col("lp_0") - F.col("lp_1")).alias("first"), (F.col("lp_1") - F.col("lp_2")).alias("second"))
+
+    def cut_book(key: tuple[pa.Scalar, ...], tokens: pa.Table) -> pa.Table:
+        order = np.argsort(tokens["pos"].to_numpy())
+        header, body = best_pair(*(tokens[name].to_numpy()[order] for name in ("first", "second")), tolerance)
+        return pa.table({"doc_id": [key[0].as_py()], "header_tokens": pa.array([header], pa.int32()), "body_tokens": pa.array([body], pa.int32())})
+
+    return moves.groupBy("doc_id").applyInArrow(cut_book, "doc_id string, header_tokens int, body_tokens int")
+
+
+def best_pair(first: np.ndarray, second: np.ndarray, tolerance: float) -> tuple[int, int]:
+    """The places of the two best cuts, given what moving each of them over every token of a book adds to the score.
+
+    With running sums of both, the best pair follows from the best first cut
+    up to each place and the best second cut from it on, in time that grows
+    with the book's length.  Of equally good pairs the first has the shortest
+    header, then the longest novel.
+    """
+    first, second = np.cumsum(first), np.cumsum(second)
+    enough = np.max(np.maximum.accumulate(first) + second) - tolerance
+    best_second = np.maximum.accumulate(second[::-1])[::-1]
+    header = int(np.argmax(first + best_second >= enough))
+    return header, header + int(np.flatnonzero(first[header] + second[header:] >= enough)[-1])
 
 
 def _length_of_first(parts: str, n: Column) -> Column:
