@@ -1,5 +1,8 @@
 """Column functions: ids, word counts, normalising, tokens, blocks, chunks."""
 
+import re
+import string
+
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
@@ -21,6 +24,13 @@ def test_doc_id_from_path(spark):
     assert got == ["a", "1000/10004.utf8", "10"]
 
 
+def test_separators_are_single_characters():
+    """Java looks single characters up in one table, but tries the ranges of a class one by one."""
+    found = [chr(code) for code in range(256) if re.fullmatch(tx.SEPARATORS, chr(code))]
+    assert found == [c for c in map(chr, range(127)) if c in string.whitespace + string.punctuation and c != "'"]
+    assert "-" not in tx.SEPARATORS and "-" not in tx.token_pattern()
+
+
 def test_word_count_examples(spark):
     got = one_col(spark, ["a b", "a b ", " a b ", "", "...", "﻿word", "été café"], tx.word_count)
     # The byte-order mark precedes the word; accented letters split words.
