@@ -6,6 +6,7 @@ import pytest
 
 from textsieve.operators import model as m
 from textsieve.operators import tokens as tk
+from textsieve.plans import pipeline as pl
 
 TRAIN = [("t0", 0, "ebook ebook ebook title"), ("t1", 1, "whale whale ocean title"),
          ("t2", 2, "terms terms terms legal")]
@@ -116,3 +117,12 @@ def test_sections_scored_by_the_smoothed_model_stay_spread(spark):
     by_term, unseen = m.smoothed_by_term(m.class_term_counts(tk.tokenize_sections(secs)))
     want = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert want > 1 and parts_of_scored(spark, by_term, unseen) == want
+
+
+def test_larger_archives_are_swept_in_more_partitions(spark, model):
+    files = lambda size: spark.createDataFrame([("a.txt", size), ("b.txt", size)], "path string, size_bytes long")
+    few, many = pl.sweep_partitions(files(10)), pl.sweep_partitions(files(50 * pl.SWEEP_BYTES))
+    assert few == int(spark.conf.get("spark.sql.shuffle.partitions")) and many == 100
+    secs = spark.createDataFrame([(f"b{i}", 1, "whale ocean title") for i in range(40)], "doc_id string, label int, text string")
+    swept = pl.sweep_predictions(secs, m.model_by_term(model), m.unseen_scores(), [1, 2], pl.DEFAULT.with_(test_fraction=1.0), many)
+    assert swept.rdd.getNumPartitions() == many and swept.count() == 40 * (3 + 1)

@@ -81,17 +81,17 @@ def unseen_scores(prob: float = UNSEEN_PROB, classes=CLASS_LABELS) -> list[Colum
 
 
 def score_tokens(arrays: DataFrame, by_term: DataFrame, unseen: list[Column], classes=CLASS_LABELS,
-                 keys=("doc_id", "label")) -> DataFrame:
+                 keys=("doc_id", "label"), partitions: int | None = None) -> DataFrame:
     """Every token of the sections with its score ``lp_<c>`` in each class: keys, n_tokens, pos, term, scores.
 
     ``by_term`` has the scores of the terms that training saw, ``unseen``
     those of all others.  The tokens of a section end up in one partition, so
     sums over its blocks, of any length, need no further shuffle.  Sections are
-    dealt over all shuffle partitions of the session: their rows are small
-    until the positions are listed one by one, so adaptive execution would
-    merge partitions that then outgrow a task's memory.
+    dealt over ``partitions``, by default all shuffle partitions of the session:
+    their rows are small until the positions are listed one by one, so adaptive
+    execution would merge partitions that then outgrow a task's memory.
     """
-    partitions = int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = token_ops.term_positions(arrays, keys).join(by_term, "term", "left").repartition(partitions, *keys)
     lps = [F.coalesce(F.col(f"lp_{c}"), other).alias(f"lp_{c}") for c, other in zip(classes, unseen)]
     return scored.select(*keys, "n_tokens", F.explode("positions").alias("pos"), "term", *lps)

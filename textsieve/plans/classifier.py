@@ -183,7 +183,7 @@ def smoothed_model_evaluation(spark: SparkSession, data_dir: str, ns=SWEEP_LENGT
     """The same confusion cells with a Laplace estimator instead of the fixed floor for unseen terms."""
     secs = labelled_sections(spark, data_dir, p)
     by_term, unseen = model_ops.smoothed_by_term(pl.train_counts(secs, p), p.classes)
-    preds = pl.sweep_predictions(secs, by_term, unseen, ns, p)
+    preds = pl.sweep_predictions(secs, by_term, unseen, ns, p, pl.sweep_partitions(pl.files(spark, data_dir)))
     return ev.zero_filled(ev.confusion_counts(preds, keys=("n",)), ns, p.classes)
 
 

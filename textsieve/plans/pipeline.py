@@ -49,6 +49,9 @@ class ClassifierParams:
 
 DEFAULT = ClassifierParams()
 
+#: Bytes of the archive for each task that sums the blocks of several lengths: what it holds grows with them.
+SWEEP_BYTES = 32 << 20
+
 
 def glob_to_regex(glob: str) -> str:
     """Java regex for a Hadoop-style path glob (``*``, ``?``, ``[...]``, ``{a,b}``)."""
@@ -171,15 +174,21 @@ def predictions(sections_df: DataFrame, model_df: DataFrame, n: int,
     return model_ops.classify_scores(scores, p.classes, p.tie_label)
 
 
+def sweep_partitions(files_df: DataFrame) -> int:
+    """How many partitions keep the tasks of a sweep small, however large the archive is."""
+    size = files_df.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(int(files_df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SWEEP_BYTES))
+
+
 def sweep_predictions(sections_df: DataFrame, by_term: DataFrame, unseen: list[Column], ns,
-                      p: ClassifierParams = DEFAULT) -> DataFrame:
+                      p: ClassifierParams = DEFAULT, partitions: int | None = None) -> DataFrame:
     """Predictions at several block lengths from one tokenisation and one model join.
 
-    ``by_term`` and ``unseen`` are as in :func:`model_ops.score_tokens`.  The
+    ``by_term``, ``unseen`` and ``partitions`` are as in :func:`model_ops.score_tokens`.  The
     scored tokens are fanned out to every block length inside the section's
     partition, so the fan-out never crosses the network.
     """
-    scored = model_ops.score_tokens(test_arrays(sections_df, p), by_term, unseen, p.classes)
+    scored = model_ops.score_tokens(test_arrays(sections_df, p), by_term, unseen, p.classes, partitions=partitions)
     fanned = scored.drop("term").withColumn("n", F.explode(F.array(*[F.lit(int(n)) for n in ns])))
     scores = model_ops.sum_blocks(fanned, F.col("n"), p.classes, keys=("n", "doc_id", "label"))
     return model_ops.classify_scores(scores, p.classes, p.tie_label, keys=("n", "doc_id", "label", "block_id"))
