@@ -170,7 +170,8 @@ def classify_new_books(spark: SparkSession, data_dir: str, n: int = DEFAULT_N,
 def sweep_cells(spark: SparkSession, data_dir: str, ns=SWEEP_LENGTHS, p: pl.ClassifierParams = pl.DEFAULT) -> DataFrame:
     """Zero-filled confusion cells for every block length, from one model and one tokenisation."""
     secs, model = _sections_and_model(spark, data_dir, p)
-    preds = pl.sweep_predictions(secs, model_ops.model_by_term(model, p.classes), model_ops.unseen_scores(p.unseen_prob, p.classes), ns, p)
+    preds = pl.sweep_predictions(secs, model_ops.model_by_term(model, p.classes), model_ops.unseen_scores(p.unseen_prob, p.classes), ns, p,
+                                 pl.sweep_partitions(pl.files(spark, data_dir)))
     return ev.zero_filled(ev.confusion_counts(preds, keys=("n",)), ns, p.classes)
 
 
