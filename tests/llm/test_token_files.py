@@ -46,6 +46,16 @@ def test_words_give_the_ids_of_whole_texts(whole, texts):
     assert [found.tolist() for found in np.split(ids, np.cumsum(sizes))[:-1]] == [whole(text) for text in texts]
 
 
+@needs_vocabulary
+def test_plain_words_skip_the_pattern(monkeypatch, whole):
+    text = "Ein langer, größerer Ærøskøbing-Text: naïve### words... (and) more!? x' don't 1a a1 ſtraße_ l\u00b7l Ǆ\u0138[]"
+    some = WordEncoder(read_vocabulary())
+    cut = []
+    monkeypatch.setattr(some, "encode_whole", lambda texts: cut.extend(texts) or WordEncoder.encode_whole(some, texts))
+    assert some.encode([text])[0].tolist() == whole(text)
+    assert cut == [" Ærøskøbing-Text: (and) x' don't 1a a1 l\u00b7l Ǆ\u0138[]", "Ein"]
+
+
 @needs_vocabulary
 def test_words_are_forgotten_when_there_are_many(monkeypatch, whole):
     monkeypatch.setattr("textsieve.llm.word_encoding.MOST_WORDS", 2)
