@@ -2,6 +2,7 @@
 
 import random
 
+from textsieve.llm import near_duplicates as near
 from textsieve.llm.components import connected_components
 from textsieve.llm.near_duplicates import near_duplicates
 
@@ -55,3 +56,21 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(301)} | {900: 900, 901: 900}
+
+
+def test_variants_that_are_not_similar_enough_are_not_compared_in_full(spark, monkeypatch):
+    draw = random.Random(4)
+    words, rows = [f"w{i}" for i in range(150)], []
+    for i in range(120):  # made-up variants of one text, about 0.7 alike
+        edits = {at + draw.randrange(4): f"edit{i}" for at in range(0, 150, 22)}
+        rows.append((i, " ".join(edits.get(j, word) for j, word in enumerate(words))))
+    compared, confirmed = [], near.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near, "confirmed", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == compare_all(rows)
+    assert sum(compared) < 4 * len(rows)

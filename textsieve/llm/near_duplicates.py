@@ -2,8 +2,9 @@
 
 Each document is the set of its word shingles.  Many hash functions give the
 set's minima: bands of them propose pairs, and two low bits of each, packed,
-estimate a pair's similarity by counting bits.  Links are confirmed on the
-full sets.  Equal sets are one node from the start, and within a band's bucket
+estimate a pair's similarity by counting bits.  Parity bits of each set bound
+how many shingles two sets differ in, which tells apart those that are almost
+similar enough.  Links are confirmed on the full sets.  Equal sets are one node from the start, and within a band's bucket
 each document is tried with few others first; only pairs that could still join
 two components are compared after that, so a large group costs no pair table.
 """
@@ -26,6 +27,8 @@ from textsieve.session import stored
 MINIMA, BANDED, BAND = 256, 128, 4
 #: Most of the 256 two-bit codes in which similar pairs differ: 38 on average at 0.8, and five standard deviations more.
 MOST_DIFFERING = 67
+#: 64-bit numbers that hold those codes of a document, and those that hold its parity bits after them.
+CODE_WORDS, PARITY_WORDS = MINIMA // 32, 8
 #: Partners that each document is first confirmed with.
 FIRST_PARTNERS = 4
 
@@ -62,8 +65,17 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, 32) << (2 * np.arange(32, dtype=np.uint64)), axis=1)
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each class of hashes, in 64-bit numbers: whether the set has an odd number of that class.
+
+    Two sets differ in at least as many elements as their parity bits differ in.
+    """
+    odd = np.bincount((mixed(hashes) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def signatures(width: int, text: str = "text") -> Column:
-    """Column of (size, set_id, bands, bits) of a text column."""
+    """Column of (size, set_id, bands, bits) of a text column; bits are the packed codes, then the parity bits."""
 
     @F.pandas_udf("size long, set_id array<long>, bands array<long>, bits array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
@@ -75,7 +87,7 @@ def signatures(width: int, text: str = "text") -> Column:
                 bands = least[:BANDED].reshape(-1, BAND).astype(np.uint64)
                 keys = mixed((bands * BAND_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64) * BASE)
                 whole = np.array([hashes.sum(dtype=np.uint64), mixed(hashes * BASE).sum(dtype=np.uint64)])
-                rows.append((len(hashes), *(x.view(np.int64) for x in (whole, keys, packed_bits(least)))))
+                rows.append((len(hashes), *(x.view(np.int64) for x in (whole, keys, np.r_[packed_bits(least), parity_bits(hashes)]))))
         return pd.DataFrame(rows, columns=["size", "set_id", "bands", "bits"])
 
     return sign(F.col(text))
@@ -84,12 +96,20 @@ def signatures(width: int, text: str = "text") -> Column:
 def differing(a: str, b: str) -> Column:
     """In how many of the packed two-bit codes ``a`` and ``b`` differ."""
     total = F.lit(0)
-    for i in range(MINIMA // 32):
+    for i in range(CODE_WORDS):
         x = F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))
         total = total + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     return total
 
 
+def may_be_linked(a: str, b: str, size_a: str, size_b: str, percent: int) -> Column:
+    """Whether the estimate and the parity bits let two sets reach ``percent`` similarity."""
+    apart = F.lit(0)
+    for i in range(CODE_WORDS, CODE_WORDS + PARITY_WORDS):
+        apart = apart + F.bit_count(F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i))))
+    return (differing(a, b) <= MOST_DIFFERING) & (apart * (100 + percent) <= (F.col(size_a) + F.col(size_b)) * (100 - percent))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar."""
 
@@ -126,28 +146,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     signed = stored(docs.select("doc_id", signatures(width).alias("s")).select("doc_id", "s.*"), "signatures")
     usable = signed.where("doc_id is not null and size > 0")
-    sets = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
+    sets = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("size", "bands", "bits")))
     sets = stored(sets, "distinct-sets")
     entries = sets.select(F.explode("bands").alias("band"), "doc_id")
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(shared, "band", "left_semi"), "shared-bands")
-    bits_a, bits_b = (sets.select(F.col("doc_id").alias(side), F.col("bits").alias(f"{side}_bits")) for side in "ab")
+    bits_a, bits_b = (sets.select(F.col("doc_id").alias(side), F.col("size").alias(f"{side}_size"), F.col("bits").alias(f"{side}_bits")) for side in "ab")
 
     in_order = Window.partitionBy("band").orderBy("doc_id")
     tried = entries.select(F.col("doc_id").alias("b"), F.array(F.first("doc_id").over(in_order), F.lag("doc_id").over(in_order)).alias("tried"))
     near = tried.select("b", F.explode("tried").alias("a")).where("a <> b").distinct()
-    near = near.join(bits_a, "a").join(bits_b, "b").select("a", "b", differing("a_bits", "b_bits").alias("differing"))
+    near = near.join(bits_a, "a").join(bits_b, "b").where(may_be_linked("a_bits", "b_bits", "a_size", "b_size", percent))
+    near = near.select("a", "b", differing("a_bits", "b_bits").alias("differing"))
     best = F.row_number().over(Window.partitionBy("b").orderBy("differing", "a"))
-    near = near.where(F.col("differing") <= MOST_DIFFERING).withColumn("place", best).where(F.col("place") <= FIRST_PARTNERS)
+    near = near.withColumn("place", best).where(F.col("place") <= FIRST_PARTNERS)
     links = stored(confirmed(near.select("a", "b"), docs, width, percent), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     grouped = entries.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = grouped.join(split, "band", "left_semi").join(sets.select("doc_id", "bits"), "doc_id")
-    across = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (differing("a.bits", "b.bits") <= MOST_DIFFERING)
+    apart = grouped.join(split, "band", "left_semi").join(sets.select("doc_id", "size", "bits"), "doc_id")
+    across = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & may_be_linked("a.bits", "b.bits", "a.size", "b.size", percent)
     rest = apart.alias("a").join(apart.alias("b"), across).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    joined = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(confirmed(rest, docs, width, percent))
+    across_links = stored(confirmed(rest, docs, width, percent), "links")
+    joined = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(across_links)
 
     groups = connected_components(joined).withColumnRenamed("node", "first")
     members = signed.select("doc_id", "size", "set_id").join(sets.select("set_id", F.col("doc_id").alias("first")), "set_id", "left").join(groups, "first", "left")
