@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from textsieve.llm import lines
 from textsieve.llm.lines import repeated_lines, without_lines
 
 SCHEMA = "doc_id long, text string, removed string"
@@ -53,3 +56,16 @@ def test_short_and_unspaced_lines(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert without_lines(docs, repeated_lines(docs)).collect() == []
+
+
+def test_long_unlike_lines_have_no_neighbours(spark):
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(["rare", *draw.sample(words, 150)])) for i in range(150)], "doc_id long, text string")
+    assert lines.lines_with_neighbours(docs, lines.word_rarity(docs), 80).collect() == []
+
+
+def test_words_end_at_white_space_of_any_script(spark):
+    blanks = "\t\v\f\r \x85\xa0       　"
+    texts = spark.createDataFrame([(f"é{blank}ü{blank}{blank}é",) for blank in blanks], "line string")
+    assert {r[0] for r in texts.select(F.size(lines.word_hashes(F.col("line")))).collect()} == {2}

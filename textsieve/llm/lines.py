@@ -20,8 +20,8 @@ RARITY_BUCKETS = 1 << 16
 #: A word's number is its bucket's frequency class times this, plus the upper half of its signed 64-bit hash.
 CLASS_STEP = 1 << 33
 
-#: 64-bit numbers in a line's sketch: one over all lines, more for the fewer lines that have a neighbour.
-SHORT_SKETCH, LONG_SKETCH = 1, 4
+#: 64-bit numbers in a line's sketch: few over all lines, more for the fewer lines that have a neighbour.
+SHORT_SKETCH, LONG_SKETCH = 2, 4
 
 SIMILARITY_PERCENT = 80
 #: White space of any script, as the inside of a character class.
@@ -45,18 +45,19 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def word_rarity(docs: DataFrame) -> Column:
     """Logarithmic frequency class of each hash bucket of words, counted over all texts.
 
-    The constant has ``RARITY_BUCKETS`` numbers, whatever the vocabulary.
+    The constant has ``RARITY_BUCKETS`` numbers, whatever the vocabulary.  They
+    are small, as Spark keeps the text of every plan that has them.
     """
     words = docs.select(F.explode(F.split(F.lower("text"), f"[{BLANK}]+")).alias("word"))
     buckets = words.select(F.xxhash64("word").bitwiseAND(F.lit(RARITY_BUCKETS - 1)).alias("bucket"))
     counts = bucket_counts(buckets, RARITY_BUCKETS)
-    classes = counts.select(F.array_join(F.transform("counts", lambda n: F.round(4 * F.log2(n + 1)).cast("long") * CLASS_STEP), ","))
-    return F.split(F.lit(classes.first()[0]), ",").cast("array<long>")
+    classes = counts.select(F.array_join(F.transform("counts", lambda n: F.round(4 * F.log2(n + 1)).cast("int")), ","))
+    return F.split(F.lit(classes.first()[0]), ",").cast("array<smallint>")
 
 
 def by_rarity(hashes: Column, rarity: Column) -> Column:
     """Words as numbers, the rarest first; equal words get equal numbers in every line."""
-    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")) + F.shiftright(h, 32)))
+    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")) * F.lit(CLASS_STEP) + F.shiftright(h, 32)))
 
 
 def parity_bits(hashes: Column, part: int, parts: int) -> Column:
@@ -168,12 +169,14 @@ def without_lines(docs: DataFrame, removed: DataFrame, drop_emptied: bool = Fals
 
     A document that loses every line keeps an empty text, or goes if ``drop_emptied``.
     """
-    lines = F.split("d.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("r.removed"))
-    text = F.when(F.col("r.removed").isNull(), F.col("d.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     joined = docs.alias("d").join(removed.alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left")
+    # A column of its own, so that a text is split once and not for each of its lines.
+    lines = F.when(F.col("r.removed").isNotNull(), F.split("d.text", "\n")).alias("lines")
+    joined = joined.select(F.struct("d.*").alias("d"), "r.removed", lines)
     if drop_emptied:
-        joined = joined.where(F.col("r.removed").isNull() | (F.size("r.removed") < F.size(lines)))
+        joined = joined.where(F.col("removed").isNull() | (F.size("removed") < F.size("lines")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    text = F.when(F.col("removed").isNull(), F.col("d.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
 
 
